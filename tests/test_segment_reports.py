@@ -1,0 +1,9 @@
+import pytest
+
+from patronage.plans import reference_sql, segment_reports
+from tests.oracle import assert_same
+
+
+@pytest.mark.parametrize("name", ["rfm_sql_segment_report"])
+def test_matches_reference_sql(spark, sf001, name):
+    assert_same(getattr(segment_reports, name)(spark, sf001), reference_sql(name), sf001)
