@@ -91,14 +91,15 @@ def quintile_edges(rfm: DataFrame, metrics=METRICS):
     return {m: exact_quantiles(rfm, m, QUINTILES) for m in metrics}
 
 
-def score_quantile(rfm: DataFrame, metrics=METRICS, edges=None) -> DataFrame:
+def score_quantile(rfm: DataFrame, metrics=METRICS, edges=None, strict: bool = True) -> DataFrame:
     """Quantile scores: 1 + number of inner quintile edges strictly below the
     value (equivalently max(1, ceil(5b / (n - 1))) with b the count of
-    smaller values).  Raises RepeatedQuantileEdges when an edge repeats or
-    there is a single customer."""
+    smaller values).  With ``strict`` it raises RepeatedQuantileEdges when an
+    edge repeats or there is a single customer; otherwise the formula is
+    applied as it stands (equal values always share a score)."""
     edges = edges or quintile_edges(rfm, metrics)
     for m, e in edges.items():
-        if not e.distinct:
+        if strict and not e.distinct:
             raise RepeatedQuantileEdges(
                 f"quantile edges of {m} repeat: {[float(x) for x in e.edges]}")
     out = rfm

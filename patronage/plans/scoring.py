@@ -30,12 +30,13 @@ NTILE_COLUMNS = ["customer_id", "recency", "frequency", "monetary", "avg_order_v
                  "segment"]
 
 
-def score_standard(purchase_rows: DataFrame, as_of=None) -> DataFrame:
+def score_standard(purchase_rows: DataFrame, as_of=None, strict: bool = True) -> DataFrame:
     """Standard scoring of current purchase rows (null customers included;
-    they set as_of and are then left out)."""
+    they set as_of and are then left out).  ``strict`` fails on repeated
+    quintile edges."""
     metrics = checkpointed(rfm_metrics(purchase_rows, as_of=as_of, days="elapsed",
                                        empty_monetary="zero"))
-    scored = add_composites(score_quantile(metrics))
+    scored = add_composites(score_quantile(metrics, strict=strict))
     return (scored.withColumn("segment", rule_segment())
             .withColumn("segment_priority", rule_priority())
             .select(*STANDARD_COLUMNS))
