@@ -35,6 +35,11 @@ def segment_report(scores: DataFrame) -> DataFrame:
         ratio_half_up("_score", "customer_count").alias("avg_rfm_score"))
 
 
+def rfm_ntile_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per-customer SQL-dialect scores and segments."""
+    return ntile_scores(spark, root)
+
+
 def rfm_sql_segment_report(spark: SparkSession, root: str) -> DataFrame:
     """How large and how valuable each segment is, SQL-dialect scoring."""
     return segment_report(ntile_scores(spark, root))
