@@ -27,17 +27,6 @@ POS_START, POS_END = "_pos_start", "_pos_end"
 _PART, _CUM, _W = "_part", "_cum_in_part", "_weight"
 
 
-def _running_weights(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Running sum of ``_weight`` over one sorted partition."""
-    total = 0
-    for pdf in batches:
-        cum = pdf[_W].astype("int64").cumsum() + total
-        if len(cum):
-            total = int(cum.iloc[-1])
-        pdf[_CUM] = cum
-        yield pdf
-
-
 def positions(df: DataFrame, order: list[Column], weight: str | None = None
               ) -> tuple[DataFrame, int]:
     """Number rows in the total order ``order``.
@@ -56,7 +45,20 @@ def positions(df: DataFrame, order: list[Column], weight: str | None = None
     else:
         ranged = ranged.withColumn(_W, F.col(weight).cast("long"))
         schema = T.StructType(ranged.schema.fields + [T.StructField(_CUM, T.LongType())])
-        ranged = ranged.mapInPandas(_running_weights, schema)
+        w_col, cum_col = _W, _CUM
+
+        def running_weights(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            # Running sum of the weights over one sorted partition.  Defined
+            # here so it is shipped by value to the Python workers.
+            total = 0
+            for pdf in batches:
+                cum = pdf[w_col].astype("int64").cumsum() + total
+                if len(cum):
+                    total = int(cum.iloc[-1])
+                pdf[cum_col] = cum
+                yield pdf
+
+        ranged = ranged.mapInPandas(running_weights, schema)
     ranged = checkpointed(ranged)
 
     # One row per partition: safe to bring to the driver.

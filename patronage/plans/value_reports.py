@@ -245,7 +245,7 @@ def linear_baseline_of(scores: DataFrame, target: DataFrame) -> DataFrame:
         "segment", "cluster")
 
 
-def _baseline_inputs(spark: SparkSession, root: str):
+def baseline_inputs(spark: SparkSession, root: str):
     rows = purchases(spark, root)
     scores = standard_scores(spark, root)
     people = customers(spark, root)
@@ -256,7 +256,7 @@ def _baseline_inputs(spark: SparkSession, root: str):
 
 def ltv_linear_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Deterministic stand-in prediction for the value reports."""
-    _, _, known, _, target = _baseline_inputs(spark, root)
+    _, _, known, _, target = baseline_inputs(spark, root)
     return linear_baseline_of(known, target)
 
 
@@ -277,7 +277,7 @@ def ltv_by_cluster(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _baseline_with(spark, root):
-    _, _, known, people, target = _baseline_inputs(spark, root)
+    _, _, known, people, target = baseline_inputs(spark, root)
     base = linear_baseline_of(known, target)
     return base, known, people
 
@@ -328,7 +328,7 @@ def growth_potential(spark: SparkSession, root: str) -> DataFrame:
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
     """One row of headline counts and predicted-value totals (scalar
     subqueries over the aggregated inputs; no cross join)."""
-    rows, scores, known, _, target = _baseline_inputs(spark, root)
+    rows, scores, known, _, target = baseline_inputs(spark, root)
     base = linear_baseline_of(known, target)
     scored = scores.select(F.count(F.lit(1))).scalar()
     tx = rows.select(F.count(F.lit(1))).scalar()
@@ -428,7 +428,7 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
 
 def ridge_ltv_fit(spark: SparkSession, root: str, alpha: float = 1.0) -> DataFrame:
     """Ridge fit of the target on standardised recency, frequency, spend."""
-    _, _, known, _, target = _baseline_inputs(spark, root)
+    _, _, known, _, target = baseline_inputs(spark, root)
     rows = checkpointed(known.select("customer_id", "recency", "frequency", "monetary")
                         .join(target.select("customer_id", F.col("ltv_target").alias("actual_ltv")),
                               "customer_id"))
@@ -442,7 +442,7 @@ def ridge_ltv_fit(spark: SparkSession, root: str, alpha: float = 1.0) -> DataFra
 def model_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the value models: scored customers in the customer table,
     their target and the 22 score and behaviour features (NULL -> 0)."""
-    rows, _, known, _, target = _baseline_inputs(spark, root)
+    rows, _, known, _, target = baseline_inputs(spark, root)
     feats = features_of(rows, known)
     x = (known.select("customer_id", *RFM_FEATURES)
          .join(feats, "customer_id")

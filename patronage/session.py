@@ -18,10 +18,14 @@ OUTPUT_DIR_CONF = "spark.patronage.output.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "patronage",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE, no UI."""
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "12g") -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE, no UI.  In
+    local mode the driver holds every executor thread, so it gets the
+    memory."""
     builder = (
         SparkSession.builder.master(master).appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -80,6 +84,27 @@ def dataset_tag(root: str) -> str:
     return f"{name}-{digest}"
 
 
+def input_fingerprint(spark: SparkSession, root: str, tables: list[str]) -> str:
+    """Short digest of the input files' sizes and modification times, so a
+    stored stage result is reused only for unchanged inputs."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    parts = []
+    for name in tables:
+        path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        for st in fs.listStatus(path):
+            parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:12]
+
+
+def stage_exists(spark: SparkSession, path: str) -> bool:
+    """True when a stage result was written completely (_SUCCESS present)."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 def checkpointed(df):
     """Materialise ``df`` in the checkpoint folder and cut its lineage.
 
