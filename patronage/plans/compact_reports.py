@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from patronage.functions.bands import age_band, income_band
 from patronage.functions.rounding import percent_half_up
 from patronage.functions.segments import total_priority, total_segment
+from patronage.operators.heavy_hitters import misra_gries
 from patronage.operators.rfm import rfm_metrics, score_auto
 from patronage.operators.shares import grand_total
 from patronage.session import checkpointed, dataset_tag, output_dir
@@ -213,3 +214,13 @@ def retention_risk(spark: SparkSession, root: str) -> DataFrame:
 def segment_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Per compact segment statistics, as saved with the compact scores."""
     return segment_statistics_of(retail_scores(spark, root))
+
+
+def approx_top_sellers(spark: SparkSession, root: str, n: int = 20, counters: int = 2000) -> DataFrame:
+    """The heaviest marketplace sellers by order lines from one pass of
+    bounded-memory summaries; each estimate is within N / (counters + 1) of
+    the true count, N the number of lines."""
+    lines = read_table(spark, root, "market_order_lines")
+    top = misra_gries(lines, "seller_id", counters)
+    return (top.orderBy(F.col("estimate").desc(), F.col("value").asc()).limit(n)
+            .select(F.col("value").alias("seller_id"), F.col("estimate").cast("long").alias("approx_lines")))
