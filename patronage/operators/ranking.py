@@ -13,6 +13,7 @@ the two passes.
 
 from __future__ import annotations
 
+import bisect
 from fractions import Fraction
 from typing import Iterator
 
@@ -126,17 +127,54 @@ class QuantileEdges:
         return out
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: list[Fraction]) -> QuantileEdges:
+# Distinct values a quantile computation may bring to the driver; beyond
+# this the distributed rank runs instead.
+LOCAL_DISTINCT_LIMIT = 100_000
+
+
+def _edges_from_positions(probs, n, value_at):
+    edges, tests = [], []
+    for p in probs:
+        pos = Fraction(p) * (n - 1)
+        lo, hi = pos.numerator // pos.denominator, -(-pos.numerator // pos.denominator)
+        v_lo, v_hi = value_at(lo), value_at(hi)
+        frac = pos - lo
+        f_lo, f_hi = Fraction(v_lo), Fraction(v_hi)
+        edges.append(f_lo + (f_hi - f_lo) * frac)
+        if frac == 0 or v_lo == v_hi:
+            tests.append((v_lo, False))
+        else:
+            tests.append((v_hi, True))
+    return QuantileEdges(list(probs), edges, tests, n)
+
+
+def exact_quantiles(df: DataFrame, column: str, probs: list[Fraction],
+                    local_limit: int = LOCAL_DISTINCT_LIMIT) -> QuantileEdges:
     """Exact quantiles of the non-null values of ``column``.
 
-    Distinct values and their counts are ranked (a partial aggregation first,
-    so hot values cost nothing), then only the rows covering the needed
-    positions are fetched.
+    Values are first counted per distinct value (a partial aggregation, so
+    hot values cost nothing).  When at most ``local_limit`` distinct values
+    exist, their counts are small enough to rank on the driver; otherwise the
+    counted table is ranked by the distributed rank and only the rows
+    covering the needed positions are fetched.
     """
     counts = df.groupBy(column).count().filter(F.col(column).isNotNull())
+    few = counts.limit(local_limit + 1).collect()
+    if len(few) <= local_limit:
+        ordered = sorted((r[0], int(r[1])) for r in few)
+        n = sum(c for _, c in ordered)
+        if n == 0:
+            return QuantileEdges(probs, [], [], 0)
+        starts, running = [], 0
+        for _, c in ordered:
+            starts.append(running)
+            running += c
+
+        def value_at_local(k):
+            return ordered[bisect.bisect_right(starts, k) - 1][0]
+        return _edges_from_positions(probs, n, value_at_local)
+
     numbered, n = positions(counts, [F.col(column).asc()], weight="count")
-    if n == 0:
-        return QuantileEdges(probs, [], [], 0)
     needed = set()
     for p in probs:
         pos = Fraction(p) * (n - 1)
@@ -153,17 +191,4 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[Fraction]) -> Quanti
             if s <= k < e:
                 return v
         raise AssertionError(f"position {k} not found")
-
-    edges, tests = [], []
-    for p in probs:
-        pos = Fraction(p) * (n - 1)
-        lo, hi = pos.numerator // pos.denominator, -(-pos.numerator // pos.denominator)
-        v_lo, v_hi = value_at(lo), value_at(hi)
-        frac = pos - lo
-        f_lo, f_hi = Fraction(v_lo), Fraction(v_hi)
-        edges.append(f_lo + (f_hi - f_lo) * frac)
-        if frac == 0 or v_lo == v_hi:
-            tests.append((v_lo, False))
-        else:
-            tests.append((v_hi, True))
-    return QuantileEdges(list(probs), edges, tests, n)
+    return _edges_from_positions(probs, n, value_at)

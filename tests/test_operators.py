@@ -100,9 +100,10 @@ def test_exact_quantiles_match_numpy(spark):
     values = [rnd.randint(0, 50) for _ in range(301)]
     df = spark.createDataFrame([(v,) for v in values], "x long")
     probs = [Fraction(k, 5) for k in range(6)]
-    q = exact_quantiles(df, "x", probs)
     want = np.quantile(np.array(values, dtype=float), [float(p) for p in probs])
-    assert [float(e) for e in q.edges] == pytest.approx(list(want))
+    for limit in (0, 10, 10 ** 5):  # distributed rank, then the local path
+        q = exact_quantiles(df, "x", probs, local_limit=limit)
+        assert [float(e) for e in q.edges] == pytest.approx(list(want))
 
 
 def test_weighted_positions_are_running_sums(spark):
