@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from patronage.operators.ranking import POS_START, positions
 from patronage.session import dataset_tag, output_dir
+from patronage.sources.files import read_input
 from patronage.sources.purchases import current_versions, distinct_customers
 from patronage.sources.tables import INPUT_TABLES, SCHEMAS, read_table
 
@@ -78,13 +79,15 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return _union(frames)
 
 
-def load_customer_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Load shoppers and purchase_log into typed, deduplicated tables,
-    quarantine purchases with a missing or unknown customer, and count rows
-    per outcome.  Tables are overwritten, so reruns give the same state."""
+def load_customer_tables(spark: SparkSession, root: str, out: str | None = None,
+                         fmt: str = "parquet") -> DataFrame:
+    """Load shoppers and purchase_log (stored as Parquet or headered CSV,
+    see ``fmt``) into typed, deduplicated tables, quarantine purchases with
+    a missing or unknown customer, and count rows per outcome.  Tables are
+    overwritten, so reruns give the same state."""
     out = out or output_dir(spark, dataset_tag(root), "loaded")
-    raw_shoppers = read_table(spark, root, "shoppers")
-    raw_log = read_table(spark, root, "purchase_log")
+    raw_shoppers = read_input(spark, root, "shoppers", fmt)
+    raw_log = read_input(spark, root, "purchase_log", fmt)
     distinct_customers(raw_shoppers).write.mode("overwrite").parquet(f"{out}/shoppers")
     shoppers = spark.read.schema(SCHEMAS["shoppers"]).parquet(f"{out}/shoppers")
     known = shoppers.select("customer_id", F.lit(True).alias("_known"))
