@@ -44,12 +44,16 @@ def misra_gries(df: DataFrame, column: str, counters: int) -> DataFrame:
 
     local = df.select(column).mapInPandas(summarise, schema)
     # Merge: sum per value (at most counters x tasks rows), then reduce again
-    # by subtracting the (counters+1)-th largest merged count.
+    # by subtracting the (counters+1)-th largest merged count.  The top
+    # counters+1 rows come from a limit, which Spark runs as a top-k in every
+    # partition and a merge of those small lists, so no task sees all the
+    # merged rows; the cut is then read over those few rows only.
     merged = local.groupBy("value").agg(F.sum("estimate").alias("estimate"))
-    ranked = merged.withColumn("_r", F.row_number().over(
-        Window.orderBy(F.col("estimate").desc(), F.col("value").asc())))
-    cut = ranked.filter(F.col("_r") == counters + 1).select(F.col("estimate").alias("_cut"))
-    return (ranked.filter(F.col("_r") <= counters)
-            .join(cut, how="left")
-            .select("value", (F.col("estimate") - F.coalesce("_cut", F.lit(0))).alias("estimate"))
+    order = [F.col("estimate").desc(), F.col("value").asc()]
+    top = (merged.orderBy(*order).limit(counters + 1)
+           .withColumn("_r", F.row_number().over(Window.orderBy(*order))))
+    cut = F.max(F.when(F.col("_r") == counters + 1, F.col("estimate"))).over(Window.partitionBy())
+    return (top.withColumn("_cut", F.coalesce(cut, F.lit(0)))
+            .filter(F.col("_r") <= counters)
+            .select("value", (F.col("estimate") - F.col("_cut")).alias("estimate"))
             .filter(F.col("estimate") > 0))
