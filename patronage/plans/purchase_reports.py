@@ -97,27 +97,34 @@ def cohort_retention(spark: SparkSession, root: str, thresholds=(30, 90, 180)) -
 
 def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
     """One row: customers, transactions, revenue, mean amount, the most
-    common category and customers per type."""
-    p = purchases(spark, root)
-    c = customers(spark, root)
-    money = p.agg(F.count(F.lit(1)).alias("transactions"),
-                  F.sum("total_amount").cast("decimal(18,2)").alias("total_revenue"),
-                  mean_double(F.sum("total_amount"), F.count("total_amount")).alias("avg_amount"))
-    top = (p.filter(F.col("product_category").isNotNull())
-           .groupBy("product_category").agg(F.count(F.lit(1)).alias("n"))
-           .agg(F.min_by("product_category", F.struct(-F.col("n"), F.col("product_category")))
-                .alias("top_category")))
-    by_type = (c.groupBy("customer_type").agg(F.count(F.lit(1)).alias("n"))
-               .agg(F.map_from_entries(F.collect_list(F.struct("customer_type", "n")))
-                    .alias("customers_by_type")))
-    one = spark.range(1)
-    return one.select(
-        c.select(F.count(F.lit(1))).scalar().alias("customers"),
-        money.select("transactions").scalar().alias("transactions"),
-        money.select("total_revenue").scalar().alias("total_revenue"),
-        money.select("avg_amount").scalar().alias("avg_amount"),
-        top.scalar().alias("top_category"),
-        by_type.scalar().alias("customers_by_type"))
+    common category and customers per type.
+
+    Purchases are grouped once by category (a few rows), and every purchase
+    figure is read from that; customers are grouped once by type.  Each
+    input is thus deduplicated and scanned once."""
+    per_category = (purchases(spark, root).groupBy("product_category")
+                    .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("s"),
+                         F.count("total_amount").alias("k")))
+    named = F.col("product_category").isNotNull()
+    money = per_category.agg(F.struct(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("transactions"),
+        F.sum("s").cast("decimal(18,2)").alias("total_revenue"),
+        mean_double(F.sum("s"), F.sum("k")).alias("avg_amount"),
+        # Most purchases first, then the smallest name; unnamed rows skipped.
+        F.min_by(F.when(named, F.col("product_category")),
+                 F.when(named, F.struct(-F.col("n"), F.col("product_category"))))
+        .alias("top_category")).alias("m")).scalar()
+    people = (customers(spark, root).groupBy("customer_type").agg(F.count(F.lit(1)).alias("n"))
+              .agg(F.struct(F.coalesce(F.sum("n"), F.lit(0)).alias("customers"),
+                            F.map_from_entries(F.collect_list(F.struct("customer_type", "n")))
+                            .alias("customers_by_type")).alias("c")).scalar())
+    return spark.range(1).select(
+        people["customers"].cast("long").alias("customers"),
+        money["transactions"].cast("long").alias("transactions"),
+        money["total_revenue"].alias("total_revenue"),
+        money["avg_amount"].alias("avg_amount"),
+        money["top_category"].alias("top_category"),
+        people["customers_by_type"].alias("customers_by_type"))
 
 
 def line_total_mismatches(spark: SparkSession, root: str) -> DataFrame:

@@ -326,21 +326,26 @@ def growth_potential(spark: SparkSession, root: str) -> DataFrame:
 
 
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """One row of headline counts and predicted-value totals (scalar
-    subqueries over the aggregated inputs; no cross join)."""
+    """One row of headline counts and predicted-value totals: one aggregate
+    per input (purchases, scores, baseline predictions), each a scalar
+    subquery run once; no cross join."""
     rows, scores, known, _, target = baseline_inputs(spark, root)
     base = linear_baseline_of(known, target)
     scored = scores.select(F.count(F.lit(1))).scalar()
-    tx = rows.select(F.count(F.lit(1))).scalar()
+    tx = rows.agg(F.struct(F.count(F.lit(1)).alias("n"),
+                           F.sum("total_amount").cast("double").alias("revenue")).alias("t")).scalar()
+    pred = base.agg(F.struct(F.count(F.lit(1)).alias("n"), F.avg("predicted_ltv").alias("avg"),
+                             F.sum("predicted_ltv").alias("sum"),
+                             F.max("predicted_ltv").alias("max")).alias("p")).scalar()
     return spark.range(1).select(
         scored.alias("scored_customers"),
-        base.select(F.count(F.lit(1))).scalar().alias("predicted_customers"),
-        tx.alias("transactions"),
-        (tx.cast("double") / scored).alias("transactions_per_customer"),
-        rows.select(F.sum("total_amount").cast("double")).scalar().alias("total_revenue"),
-        base.select(F.avg("predicted_ltv")).scalar().alias("avg_predicted_ltv"),
-        base.select(F.sum("predicted_ltv")).scalar().alias("total_predicted_ltv"),
-        base.select(F.max("predicted_ltv")).scalar().alias("max_predicted_ltv"))
+        pred["n"].alias("predicted_customers"),
+        tx["n"].alias("transactions"),
+        (tx["n"].cast("double") / scored).alias("transactions_per_customer"),
+        tx["revenue"].alias("total_revenue"),
+        pred["avg"].alias("avg_predicted_ltv"),
+        pred["sum"].alias("total_predicted_ltv"),
+        pred["max"].alias("max_predicted_ltv"))
 
 
 def top_ltv_customers(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
