@@ -132,3 +132,15 @@ def test_comparison_laws_and_importances(spark, small):
     assert [r.rank for r in imp] == list(range(1, len(imp) + 1))
     if best.model in ("random_forest", "gradient_boosting"):
         assert sum(r.importance for r in imp) == pytest.approx(1.0)
+
+
+def test_r_squared_is_accurate_for_a_small_spread_around_a_large_mean(spark):
+    from patronage.operators.models import regression_figures
+    rnd = np.random.default_rng(3)
+    y = 1e9 + rnd.normal(0, 1.0, 2000)
+    pred = y + rnd.normal(0, 0.5, 2000)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(y, pred)],
+                               "actual_ltv double, prediction double").repartition(4)
+    got = regression_figures(df)["r2"]
+    want = 1 - np.sum((y - pred) ** 2) / np.sum((y - y.mean()) ** 2)
+    assert got == pytest.approx(want, rel=1e-6)
