@@ -6,7 +6,10 @@ day: a transaction's latest ``loaded_at`` wins, so redelivered copies change
 nothing and corrections replace the earlier version however late they come.
 The merge rewrites only the days the batch touches, and the daily revenue
 table is recomputed for exactly those days, so a late row counts in the day
-it belongs to.  Progress lives in the stream checkpoint; a restart resumes
+it belongs to.  A correction may carry another purchase time than the
+version it replaces, so the day of every earlier version is looked up in an
+id index (transaction_id -> current day) partitioned by id range: a batch
+reads only the index blocks of its own ids, never the whole history.  Progress lives in the stream checkpoint; a restart resumes
 after the last committed batch and a replayed batch merges idempotently.
 """
 
@@ -32,6 +35,13 @@ DAILY_SCHEMA = T.StructType([
 # A row is late when it reaches the log more than this long after the purchase.
 LATE_AFTER_HOURS = 24
 
+# Transaction ids per block of the id index; size it so a block holds a few
+# million transactions of the log's id range.
+ID_BLOCK = 1_000_000
+INDEX_SCHEMA = T.StructType([
+    T.StructField("transaction_id", T.LongType()), T.StructField("purchase_day", T.DateType()),
+    T.StructField("id_block", T.LongType())])
+
 
 def purchase_log_stream(spark: SparkSession, folder: str, file_glob: str = "purchase_log*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,31 +67,45 @@ def daily_figures(rows: DataFrame) -> DataFrame:
 
 class PurchaseMerger:
     """foreachBatch function merging batches into the current-version table
-    and, optionally, refreshing the daily revenue of the touched days."""
+    and, optionally, refreshing the daily revenue of the touched days.  The
+    id index lives beside the table, at ``<sink_path>_ids``."""
 
-    def __init__(self, spark: SparkSession, sink_path: str, daily_path: str | None = None):
+    def __init__(self, spark: SparkSession, sink_path: str, daily_path: str | None = None,
+                 id_block: int = ID_BLOCK):
         self.sink = PartitionedStore(spark, sink_path, SINK_SCHEMA, "purchase_day")
+        self.index = PartitionedStore(spark, sink_path.rstrip("/") + "_ids", INDEX_SCHEMA, "id_block")
         self.daily = PartitionedStore(spark, daily_path, DAILY_SCHEMA, "purchase_day") if daily_path else None
+        self.id_block = id_block
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         fresh = current_versions(batch.select(*LOG_COLUMNS)).withColumn(
             "purchase_day", F.to_date("transaction_date"))
-        current = self.sink.read()
+        ids = fresh.select("transaction_id",
+                           F.floor(F.col("transaction_id") / F.lit(self.id_block)).alias("id_block"))
+        blocks = partition_values(ids, "id_block")
+        if not blocks:
+            return
+        known = self.index.read().filter(in_partitions("id_block", blocks))
         # Days holding an earlier version of a batch transaction are touched too.
-        earlier = current.join(fresh.select("transaction_id"), "transaction_id", "left_semi")
+        earlier = known.join(ids.select("transaction_id"), "transaction_id", "left_semi")
         days = sorted(set(partition_values(fresh, "purchase_day"))
                       | set(partition_values(earlier, "purchase_day")))
-        if not days:
-            return
-        touched = current.filter(in_partitions("purchase_day", days))
+        touched = self.sink.read().filter(in_partitions("purchase_day", days))
         merged = current_versions(touched.unionByName(fresh))
         # Every touched day is rewritten from its merged rows.  A correction
         # that moves the only row of a day to another day would leave that
         # day's folder unrewritten; corrections in the log change status,
         # not the purchase time.
         self.sink.replace_partitions(merged)
+        after = self.sink.read().filter(in_partitions("purchase_day", days))
+        # The index learns each batch id's winning day only after the table
+        # holds it, so a replay of this batch still finds every day to touch.
+        winners = (after.join(ids.select("transaction_id"), "transaction_id", "left_semi")
+                   .select("transaction_id", "purchase_day",
+                           F.floor(F.col("transaction_id") / F.lit(self.id_block)).alias("id_block")))
+        kept = known.join(ids.select("transaction_id"), "transaction_id", "left_anti")
+        self.index.replace_partitions(kept.unionByName(winners))
         if self.daily is not None:
-            after = self.sink.read().filter(in_partitions("purchase_day", days))
             self.daily.replace_partitions(daily_figures(after))
 
 

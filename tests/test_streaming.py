@@ -86,3 +86,32 @@ def test_refresh_equals_full_recompute_after_stop_and_restart(spark, sf0001):
     assert _rows(second.table(), cols) == _rows(expected, cols)
     assert second.last_merged() == max(dates)
     assert isinstance(stop, dt.date)
+
+
+def test_correction_moving_a_purchase_to_another_day(spark):
+    # Made-up log rows: transaction 7 is first recorded on 3 March and later
+    # corrected to 5 March; transaction 8 keeps 3 March non-empty.  Ids sit in
+    # two index blocks of size 5.
+    cols = "transaction_id long, customer_id long, transaction_date timestamp_ntz, " \
+           "product_category string, price decimal(18,2), quantity int, payment_method string, " \
+           "status string, total_amount decimal(18,2), loaded_at timestamp_ntz"
+    from decimal import Decimal
+    d = dt.datetime
+    first = [(7, 1, d(2024, 3, 3, 9), "Books", Decimal("5.00"), 1, "Card", "pending", Decimal("5.00"), d(2024, 3, 3, 10)),
+             (8, 2, d(2024, 3, 3, 11), "Toys", Decimal("2.00"), 2, "Cash", "done", Decimal("4.00"), d(2024, 3, 3, 12)),
+             (3, 3, d(2024, 3, 4, 8), "Food", Decimal("1.50"), 2, "Card", "done", Decimal("3.00"), d(2024, 3, 4, 9))]
+    second = [(7, 1, d(2024, 3, 5, 9), "Books", Decimal("5.00"), 1, "Card", "done", Decimal("5.00"), d(2024, 3, 6, 10)),
+              # a stale copy of transaction 3 arriving late changes nothing
+              (3, 3, d(2024, 3, 9, 8), "Food", Decimal("1.50"), 2, "Card", "stale", Decimal("3.00"), d(2024, 3, 4, 8))]
+    work = tempfile.mkdtemp(prefix="move-test-")
+    merger = PurchaseMerger(spark, os.path.join(work, "sink"), os.path.join(work, "daily"), id_block=5)
+    merger(spark.createDataFrame(first, cols), 0)
+    merger(spark.createDataFrame(second, cols), 1)
+    merger(spark.createDataFrame(second, cols), 1)  # replayed batch
+    got = {r.transaction_id: (r.purchase_day, r.status) for r in merger.sink.read().collect()}
+    assert got == {7: (dt.date(2024, 3, 5), "done"), 8: (dt.date(2024, 3, 3), "done"),
+                   3: (dt.date(2024, 3, 4), "done")}
+    index = {r.transaction_id: (r.purchase_day, r.id_block) for r in merger.index.read().collect()}
+    assert index == {7: (dt.date(2024, 3, 5), 1), 8: (dt.date(2024, 3, 3), 1), 3: (dt.date(2024, 3, 4), 0)}
+    daily = {r.purchase_day: r.purchases for r in merger.daily.read().collect()}
+    assert daily == {dt.date(2024, 3, 3): 1, dt.date(2024, 3, 4): 1, dt.date(2024, 3, 5): 1}
