@@ -165,13 +165,15 @@ def cluster_segment_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silhouette_discrete(points: DataFrame, columns: list[str], label: str,
-                        max_distinct: int = 20000) -> DataFrame:
+                        max_distinct: int = 4096) -> DataFrame:
     """Exact mean Euclidean silhouette, every pair of rows counted.
 
     Rows are first counted per distinct (point, label) in Spark; the pair
     sums then run over distinct points only, which is exact and cheap when
     the points live on a small grid (such as 1-5 scores).  Refuses inputs
-    with more distinct points than ``max_distinct``.
+    with more distinct points than ``max_distinct`` (a score grid of 125
+    cells holds at most 125 x k), which bounds the driver's pair matrix to
+    max_distinct^2 doubles (128 MiB).
     """
     counted = points.groupBy(*columns, label).agg(F.count(F.lit(1)).alias("_w"))
     n_distinct = counted.count()
@@ -185,7 +187,8 @@ def silhouette_discrete(points: DataFrame, columns: list[str], label: str,
     pts = np.array([[float(r[c]) for c in columns] for r in rows])
     labels = np.array([r[label] for r in rows])
     w = np.array([float(r["_w"]) for r in rows])
-    d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
+    sq = (pts * pts).sum(1)
+    d = np.sqrt(np.maximum(sq[:, None] + sq[None, :] - 2.0 * (pts @ pts.T), 0.0))
     ids = sorted(set(labels.tolist()))
     sums = np.stack([(d[:, labels == k] * w[labels == k]).sum(1) for k in ids], axis=1)
     sizes = np.array([w[labels == k].sum() for k in ids])
