@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from patronage.operators.ranking import POS_START, positions
 from patronage.session import dataset_tag, output_dir
 from patronage.sources.files import read_input
+from patronage.sources.layout import write_layout
 from patronage.sources.purchases import current_versions, distinct_customers
 from patronage.sources.tables import INPUT_TABLES, SCHEMAS, read_table
 
@@ -138,9 +139,7 @@ def write_purchase_layout(spark: SparkSession, root: str, out: str | None = None
     groups."""
     out = out or output_dir(spark, dataset_tag(root), "purchase_layout")
     current = current_versions(read_table(spark, root, "purchase_log"))
-    laid = (current.withColumn("purchase_month", F.date_format("transaction_date", "yyyy-MM"))
-            .repartitionByRange("purchase_month", "customer_id")
-            .sortWithinPartitions("purchase_month", "customer_id"))
-    laid.write.mode("overwrite").partitionBy("purchase_month").parquet(out)
+    write_layout(current.withColumn("purchase_month", F.date_format("transaction_date", "yyyy-MM")),
+                 out, partition_by=["purchase_month"], cluster_by=["customer_id"])
     schema = T.StructType(SCHEMAS["purchase_log"].fields + [T.StructField("purchase_month", T.StringType())])
     return spark.read.schema(schema).parquet(out)
