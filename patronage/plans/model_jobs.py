@@ -28,6 +28,7 @@ from patronage.plans.value_reports import (baseline_inputs, cluster_profile, fea
                                            split_rows)
 from patronage.session import (checkpointed, dataset_tag, input_fingerprint, output_dir,
                                stage_exists)
+from patronage.sources.layout import write_layout
 from patronage.sources.tables import read_table
 
 STANDARD_CLUSTER_FEATURES = [
@@ -46,6 +47,24 @@ STANDARD_KS = range(2, 9)
 COMPACT_KS = range(2, 11)
 
 
+# Columns of a clusters table, in order.
+CLUSTER_COLUMNS = ["customer_id", "cluster", "recency", "frequency", "monetary", "rfm_score"]
+
+
+def _write_clusters(clusters: DataFrame, path: str) -> None:
+    """One folder per cluster (reports and campaigns read one cluster),
+    customers clustered inside for lookups."""
+    write_layout(clusters, path, partition_by=["cluster"], cluster_by=["customer_id"])
+
+
+def _read_clusters(spark: SparkSession, path: str) -> DataFrame:
+    """The clusters table in its column order (the folder column comes last
+    on read) with the cluster id as an integer."""
+    t = spark.read.parquet(path)
+    return t.select(*[F.col(c).cast("int").alias(c) if c == "cluster" else F.col(c)
+                      for c in CLUSTER_COLUMNS])
+
+
 def _stage_dir(spark: SparkSession, root: str, profile: str) -> str:
     tables = ["purchase_log", "shoppers"] if profile == "standard" else ["retail_receipts", "retail_members"]
     return output_dir(spark, dataset_tag(root), f"{profile}-{input_fingerprint(spark, root, tables)}")
@@ -98,13 +117,13 @@ def cluster_standard_job(spark: SparkSession, root: str) -> DataFrame:
         scores.select("customer_id", "recency", "frequency", "monetary", "rfm_score"), "customer_id")
         .select("customer_id", "cluster", "recency", "frequency", "monetary", "rfm_score"))
     points.unpersist()
-    clusters.write.mode("overwrite").parquet(f"{out}/customer_clusters")
+    _write_clusters(clusters, f"{out}/customer_clusters")
     centres = cluster_centres(clusters.select("customer_id", "cluster").join(x, "customer_id"),
                               STANDARD_CLUSTER_FEATURES)
     centres.write.mode("overwrite").parquet(f"{out}/cluster_centers")
     cluster_profile(clusters, scores, feats).write.mode("overwrite").parquet(f"{out}/cluster_profile")
     _sweep_frame(spark, sweep, k).write.mode("overwrite").parquet(f"{out}/k_sweep")
-    return spark.read.parquet(f"{out}/customer_clusters")
+    return _read_clusters(spark, f"{out}/customer_clusters")
 
 
 def standard_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +131,7 @@ def standard_clusters(spark: SparkSession, root: str) -> DataFrame:
     when it has not run yet."""
     path = f"{_stage_dir(spark, root, 'standard')}/customer_clusters"
     if stage_exists(spark, path):
-        return spark.read.parquet(path)
+        return _read_clusters(spark, path)
     return cluster_standard_job(spark, root)
 
 
@@ -147,18 +166,18 @@ def cluster_compact_job(spark: SparkSession, root: str) -> DataFrame:
     clusters = checkpointed(labels.join(x.select(*keep), "customer_id")
                             .select("customer_id", "cluster", "recency", "frequency", "monetary",
                                     "rfm_score"))
-    clusters.write.mode("overwrite").parquet(f"{out}/customer_clusters")
+    _write_clusters(clusters, f"{out}/customer_clusters")
     cluster_centres(clusters.select("customer_id", "cluster").join(x, "customer_id"),
                     COMPACT_CLUSTER_FEATURES).write.mode("overwrite").parquet(f"{out}/cluster_centers")
     segment_statistics_of(clusters, by="cluster").write.mode("overwrite").parquet(f"{out}/cluster_statistics")
     _sweep_frame(spark, sweep, k).write.mode("overwrite").parquet(f"{out}/k_sweep")
-    return spark.read.parquet(f"{out}/customer_clusters")
+    return _read_clusters(spark, f"{out}/customer_clusters")
 
 
 def compact_clusters(spark: SparkSession, root: str) -> DataFrame:
     path = f"{_stage_dir(spark, root, 'compact')}/customer_clusters"
     if stage_exists(spark, path):
-        return spark.read.parquet(path)
+        return _read_clusters(spark, path)
     return cluster_compact_job(spark, root)
 
 
