@@ -28,6 +28,7 @@ from patronage.plans.value_reports import (baseline_inputs, cluster_profile, fea
                                            split_rows)
 from patronage.session import (checkpointed, dataset_tag, input_fingerprint, output_dir,
                                stage_exists)
+from patronage.sources.files import write_json
 from patronage.sources.layout import write_layout
 from patronage.sources.tables import read_table
 
@@ -319,7 +320,8 @@ def ltv_compact_job(spark: SparkSession, root: str) -> DataFrame:
     _comparison_frame(spark, table).write.mode("overwrite").parquet(f"{out}/model_comparison")
     summary = _summary(result, best_name, next(t for t in table if t["is_best"])).withColumn(
         "avg_accuracy", result.select(F.avg("ltv_accuracy")).scalar())
-    summary.coalesce(1).write.mode("overwrite").json(f"{out}/ltv_summary_json")
+    # One row, one file; NULL figures stay in the record.
+    write_json(summary.coalesce(1), f"{out}/ltv_summary_json")
     return spark.read.parquet(f"{out}/ltv_predictions")
 
 
