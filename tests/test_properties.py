@@ -3,7 +3,6 @@ samples and splits, least-squares fits, clustering and value models."""
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from patronage.plans import model_jobs, purchase_reports, standard_reports, value_reports
 from tests.oracle import duckdb_result
