@@ -19,11 +19,16 @@ _SPAN = 2.0 ** 64
 def sketch(text: Column, k: int = K, words: int = SHINGLE_WORDS) -> Column:
     """Sorted array of at most ``k`` hashes.  A text of fewer words is one
     shingle; a null text or one without words has an empty sketch."""
+    def of(split):
+        # Words beyond the end are null, which a hash passes over.
+        hashes = F.transform(F.sequence(F.lit(0), F.greatest(F.size(split) - words, F.lit(0))),
+                             lambda i: F.xxhash64(*[F.get(split, i + j) for j in range(words)]))
+        return F.when(F.size(split) == 0, F.array().cast("array<bigint>")).otherwise(_smallest(hashes, k))
+
     split = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    return F.when(F.size(split) == 0, F.array().cast("array<bigint>")).otherwise(
-        _smallest(F.transform(
-            F.sequence(F.lit(1), F.greatest(F.size(split) - (words - 1), F.lit(1))),
-            lambda i: F.xxhash64(F.slice(split, i, words))), k))
+    # A lambda's argument is computed once; an expression used inside one is
+    # computed anew for every element.
+    return F.transform(F.array(split), of)[0]
 
 
 def _smallest(hashes: Column, k: int) -> Column:
