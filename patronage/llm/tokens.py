@@ -28,7 +28,7 @@ from patronage.llm.textbytes import between, blocks, running
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-CACHED = 1_500_000  # pieces, and tokens of chunks / 10, that a Python worker keeps
+CACHED_PIECES, CACHED_TOKENS = 1_500_000, 40_000_000  # that a Python worker keeps
 
 
 def default_vocabulary() -> str:
@@ -127,7 +127,7 @@ class PieceEncoder:
         first = piece_starts(points, kinds, bounds)
         last = np.append(first[1:], len(points))
         hashes = between(running(points + np.uint64(1)), first, last) | np.uint64(1)
-        if self.pieces > CACHED:
+        if self.pieces > CACHED_PIECES:
             self.clear()
         found = self._find(hashes)
         missing = np.flatnonzero(found < 0)
@@ -153,14 +153,14 @@ class ChunkEncoder(PieceEncoder):
 
     SPAN, AVERAGE = 24, 1024  # characters that decide a cut, and between cuts
 
-    def clear(self):
-        super().clear()
-        self.chunks: dict[tuple[int, int], np.ndarray] = {}
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.chunks: dict[tuple[int, int], np.ndarray] = {}  # by hash and length
         self.kept = 0
 
     def encode(self, points, kinds, bounds):
-        if self.kept > 10 * CACHED:
-            self.clear()
+        if self.kept > CACHED_TOKENS:
+            self.chunks, self.kept = {}, 0
         n = len(points)
         if not n:
             return super().encode(points, kinds, bounds)
@@ -168,9 +168,15 @@ class ChunkEncoder(PieceEncoder):
         ends = np.arange(min(self.SPAN, n), n)
         cuts = ends[between(sums, ends - min(self.SPAN, n), ends) % np.uint64(self.AVERAGE) == 0]
         # A join reaches from the last sure start before a cut to the next one.
-        sure = np.unique(np.concatenate((bounds, 1 + np.flatnonzero((kinds[1:] == SPACE) & (kinds[:-1] != SPACE)))))
+        begins = np.zeros(n + 1, bool)
+        begins[1:n] = (kinds[1:] == SPACE) & (kinds[:-1] != SPACE)
+        begins[bounds] = True
+        sure = np.flatnonzero(begins)
         after = np.searchsorted(sure, cuts, "left")
-        marks = np.unique(np.concatenate((bounds, sure[after], sure[np.maximum(after - 1, 0)])))
+        begins[:] = False
+        for places in (bounds, sure[after], sure[np.maximum(after - 1, 0)]):
+            begins[places] = True
+        marks = np.flatnonzero(begins)
         first, last = marks[:-1], marks[1:]
         joins = np.zeros(n + 1, bool)
         joins[sure[np.maximum(after - 1, 0)]] = True
