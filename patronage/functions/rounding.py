@@ -20,7 +20,7 @@ def _col(c) -> Column:
 def floor_div(a, b) -> Column:
     """floor(a / b) for integer columns, exact (b > 0)."""
     a, b = _col(a).cast("long"), _col(b).cast("long")
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    return F.call_function("div", a - F.pmod(a, b), b)
 
 
 def ratio_half_up(num, den, places: int = 2) -> Column:

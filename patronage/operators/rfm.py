@@ -16,7 +16,6 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from patronage.functions.dates import calendar_days, elapsed_days
 from patronage.functions.segments import weighted_score
@@ -108,11 +107,9 @@ def score_quantile(rfm: DataFrame, metrics=METRICS, edges=None, strict: bool = T
     return out
 
 
-def equal_width_bins(x: Column, lo, hi, is_double: bool, bins: int = 5) -> Column:
-    """max(1, ceil(bins (x - lo) / (hi - lo))) for lo < hi; exact for integer
-    and decimal columns (compared without division)."""
-    if is_double:
-        return F.greatest(F.lit(1), F.ceil(bins * (x - F.lit(lo)) / F.lit(hi - lo)))
+def equal_width_bins(x: Column, lo, hi, bins: int = 5) -> Column:
+    """max(1, ceil(bins (x - lo) / (hi - lo))) for lo < hi, compared without
+    division, so the highest value of a DOUBLE column stays in the last bin."""
     lo_l, span = F.lit(lo), F.lit(hi - lo)
     out = F.lit(1)
     for k in range(1, bins):
@@ -130,12 +127,11 @@ def score_equal_width(rfm: DataFrame, metrics=METRICS, bins: int = 5) -> DataFra
     out = rfm
     for m in metrics:
         lo, hi = stats[f"{m}_min"], stats[f"{m}_max"]
-        is_double = isinstance(rfm.schema[m].dataType, (T.DoubleType, T.FloatType))
         if lo is None or lo == hi:
             b = F.lit(3)
             out = out.withColumn(SCORES[m], b.cast("int"))
             continue
-        out = _with_score(out, m, equal_width_bins(F.col(m), lo, hi, is_double, bins))
+        out = _with_score(out, m, equal_width_bins(F.col(m), lo, hi, bins))
     return out
 
 

@@ -165,8 +165,8 @@ def cluster_compact_job(spark: SparkSession, root: str) -> DataFrame:
     labels = label_points(points, best.model, "customer_id", "monetary")
     points.unpersist()
     clusters = checkpointed(labels.join(x.select(*keep), "customer_id")
-                            .select("customer_id", "cluster", "recency", "frequency", "monetary",
-                                    "rfm_score"))
+                            .select("customer_id", "cluster", F.col("recency").cast("int"),
+                                    F.col("frequency").cast("long"), "monetary", "rfm_score"))
     _write_clusters(clusters, f"{out}/customer_clusters")
     cluster_centres(clusters.select("customer_id", "cluster").join(x, "customer_id"),
                     COMPACT_CLUSTER_FEATURES).write.mode("overwrite").parquet(f"{out}/cluster_centers")
