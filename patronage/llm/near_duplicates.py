@@ -7,12 +7,14 @@ similar sets agree more often.
 
 1. Documents with equal sets form one class.
 2. Bands of registers put classes into buckets.
-3. In each bucket, classes are compared with a few of its members (pivots) at
-   a time.  A pair's similarity is first estimated from the registers by
-   maximum likelihood, then confirmed on the whole shingle sets.
-4. Confirmed links merge components.  Members that already share a component
-   need no comparison, so a group of copies costs one comparison for each, and
-   pivots change until no bucket holds an open pair.  No pair is dropped.
+3. Each class is compared with the likeliest of its buckets' lowest members.
+   A pair's similarity is first estimated from the registers by maximum
+   likelihood, then confirmed on the whole shingle sets.  This joins most
+   copies to their group at one comparison for each.
+4. Classes whose buckets still hold several groups meet again by their rarest
+   shingles, which every pair above the threshold shares, and are compared with
+   a few members (pivots) of each such bucket at a time, until none holds an
+   open pair.  Classes of one group need no comparison.  No pair is dropped.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ THRESHOLD = 75           # percent of the union that two sets must share
 REGISTERS, BAND = 128, 4  # a pair at the threshold shares no band in 1 of 190,000 cases
 BASE = 1.02              # of the registers' scale; chance agreements are under 1 %
 ESTIMATE_FROM = 0.58     # estimates this low are over 4 deviations under the threshold
-PIVOTS = 64
+PIVOTS = 256             # members of a bucket that are compared with all others at a time
 _ODD = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
 
 
@@ -84,6 +86,18 @@ def _sets(batches):
                 names=["rep", "shingles"])
 
 
+def _listed(batches):
+    """A row for each shingle."""
+    for batch in batches:
+        for rep, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+            shingles = np.frombuffer(value.as_buffer(), np.int64)
+            for at in range(0, len(shingles), 1 << 17):
+                part = shingles[at:at + (1 << 17)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(part), rep)), pa.array(np.full(len(part), len(shingles))), pa.array(part)],
+                    names=["rep", "n", "shingle"])
+
+
 def _matrix(column) -> np.ndarray:
     return np.stack([np.frombuffer(x, "<u2") for x in column.to_pylist()])
 
@@ -130,27 +144,68 @@ def components(links: DataFrame) -> DataFrame:
         links = stored(small.union(low.select("a", "m")).distinct())
 
 
+def _between_roots(roots: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs(a, b)`` of different roots, with a_root and b_root."""
+    for side in ("a", "b"):
+        at = roots.select(F.col("rep").alias(side), F.col("root").alias(f"{side}_top"))
+        pairs = pairs.join(at, side, "left").withColumn(f"{side}_root", F.coalesce(f"{side}_top", side))
+    return pairs.filter("a_root != b_root").select("a", "b", "a_root", "b_root")
+
+
 def _merge(roots: DataFrame, links: DataFrame) -> DataFrame:
     """Updates ``roots(rep, root)`` by links between representatives."""
-    at = lambda side: roots.select(F.col("rep").alias(side), F.col("root").alias(f"{side}_root"))
-    joined = links.join(at("a"), "a").join(at("b"), "b")
-    merged = components(joined.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
-    new = roots.join(merged, roots.root == merged.node, "left")
-    return stored(new.select("rep", F.coalesce(merged.root, roots.root).alias("root")))
+    merged = stored(components(_between_roots(roots, links).select(
+        F.col("a_root").alias("a"), F.col("b_root").alias("b"))))
+    moved = roots.join(merged.select(F.col("node").alias("root"), F.col("root").alias("top")), "root", "left")
+    # A former root had no row of its own.
+    return stored(moved.select("rep", F.coalesce("top", "root").alias("root"))
+                  .union(merged.select("node", "root")))
+
+
+def _tops(parents: DataFrame) -> DataFrame:
+    """``(rep, root)`` of ``(a, b)`` with one, smaller b for each a: follows the
+    steps from b to b by doubling them until all end at the top."""
+    roots = stored(parents.select(F.col("a").alias("rep"), F.col("b").alias("root"), F.lit(True).alias("moved")))
+    while not roots.filter("moved").isEmpty():
+        above = roots.select(F.col("rep").alias("root"), F.col("root").alias("top"))
+        roots = stored(roots.join(above, "root", "left").select(
+            "rep", F.coalesce("top", "root").alias("root"), F.col("top").isNotNull().alias("moved")))
+    return roots.drop("moved")
+
+
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """``(bucket, rep, n, leads)``: the rarest shingles of each of ``sets(rep,
+    shingles)``, as far as another set has them; n is the set's size.
+
+    With shingles ordered from rare to common, two sets above the threshold
+    share one within the first quarter of both and, as the shorter set needs
+    6/7 of itself shared, within its first seventh.  ``leads`` marks the latter.
+    So texts that share only a common passage meet in no bucket.
+    """
+    each = stored(sets.mapInArrow(_listed, "rep long, n long, shingle long"))
+    common = each.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1")
+    shared = (each.join(common, "shingle").groupBy("rep", "n")
+              .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("shared")))
+    # Shingles of one set only stand first and need no bucket.
+    placed = shared.select("rep", "n", (F.col("n") - F.size("shared")).alias("alone"), F.posexplode("shared"))
+    return stored(placed.withColumn("place", F.col("alone") + F.col("pos")).filter(
+        f"place <= n - ceil({THRESHOLD} * n / 100)").select(
+        F.col("col.shingle").alias("bucket"), "rep", "n",
+        F.expr(f"place <= n - ceil({2 * THRESHOLD} * n / {100 + THRESHOLD})").alias("leads")))
 
 
 def link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """``(rep, root)`` of the classes ``(rep, n_shingles, registers)`` that
-    share a bucket with another; ``docs(doc_id, text)`` gives their texts."""
+    """``(rep, root)`` of the classes ``(rep, n_shingles, registers)`` that are
+    linked with a smaller one; ``docs(doc_id, text)`` gives their texts."""
     width = 2 * BAND
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("registers", i * width + 1, width))
                       for i in range(REGISTERS // BAND)])
     buckets = classes.select("rep", F.explode(bands).alias("bucket"))
-    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    buckets = stored(buckets.join(crowded, "bucket"))
-    roots = stored(buckets.select("rep").distinct().withColumn("root", F.col("rep")))
-    rep_docs = docs.join(small_side(roots.select(F.col("rep").alias("doc_id"))), "doc_id", "left_semi")
-    sets = stored(rep_docs.select("doc_id", "text").mapInArrow(_sets, "rep long, shingles binary"))
+    lowest = buckets.groupBy("bucket").agg(F.min("rep").alias("b"), F.count("*").alias("n"))
+    buckets = stored(buckets.join(lowest.filter("n > 1").drop("n"), "bucket"))
+    met = small_side(stored(buckets.select(F.col("rep").alias("doc_id")).distinct()))
+    sets = stored(docs.join(met, "doc_id", "left_semi").select("doc_id", "text")
+                  .mapInArrow(_sets, "rep long, shingles binary"))
     marks = classes.select("rep", "registers", "n_shingles")
 
     def with_both(pairs, table, columns):
@@ -159,37 +214,53 @@ def link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
                 F.col(c).alias(f"{side}_{c}") for c in columns]), side)
         return pairs.select("a", "b", *[f"{side}_{c}" for c in columns for side in ("a", "b")])
 
-    pivots = 1
+    def estimated(pairs):
+        return stored(with_both(pairs.distinct(), marks, ["registers", "n_shingles"])
+                      .mapInArrow(_likely, "a long, b long, likely double"))
+
+    def likeliest(likely):
+        return likely.groupBy("a").agg(F.max_by("b", "likely").alias("b"))
+
+    def confirmed(pairs):
+        return with_both(pairs, sets, ["shingles"]).mapInArrow(_confirmed, "a long, b long")
+
+    # Each class and the likeliest of its buckets' lowest members: most copies
+    # join their group here, so that few pairs are open afterwards.
+    likely = estimated(buckets.filter("rep > b").select(F.col("rep").alias("a"), "b"))
+    roots = _tops(confirmed(likeliest(likely)))
+    top = F.coalesce("root", "rep").alias("root")
+    members = buckets.join(roots, "rep", "left").select("bucket", "rep", top)
+    mixed = members.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y"))
+    still = members.join(mixed.filter("x != y").select("bucket"), "bucket").select("rep").distinct()
+    entries = rare_shingles(sets.join(small_side(stored(still)), "rep", "left_semi"))
     while True:
-        members = buckets.join(roots, "rep")
-        mixed = members.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y"))
-        members = stored(members.join(mixed.filter("x != y").select("bucket"), "bucket"))
+        members = entries.join(roots, "rep", "left").select("bucket", "rep", "n", "leads", top)
+        parts = members.groupBy("bucket", "root").agg(F.count("*").alias("size"), F.sum(F.col("leads").cast("int")).alias("leading"))
+        parts = parts.groupBy("bucket").agg(
+            F.max_by("root", "size").alias("largest"), F.sum("leading").alias("leading"),
+            (F.sum("size") - F.max("size")).alias("others"))
+        members = stored(members.join(parts.filter("leading > 0 AND others > 0"), "bucket"))
         if members.isEmpty():
             return roots
-        if pivots == 1:
-            chosen = members.groupBy("bucket").agg(F.min(F.struct("rep", "root")).alias("p")).select("bucket", "p.*")
-        else:
-            first = Window.partitionBy("bucket").orderBy("rep")
-            chosen = (members.withColumn("rank", F.row_number().over(first))
-                      .filter(F.col("rank") <= pivots).drop("rank"))
-        chosen = chosen.select("bucket", F.col("rep").alias("b"), F.col("root").alias("b_root"))
-        open_pairs = (members.join(chosen, "bucket").filter("rep > b AND root != b_root")
-                      .select(F.col("rep").alias("a"), "b").distinct())
-        likely = stored(with_both(open_pairs, marks, ["registers", "n_shingles"])
-                        .mapInArrow(_likely, "a long, b long, likely double"))
-        # Each member's likeliest pivot first; the rest only where still apart.
-        best = likely.groupBy("a").agg(F.max_by("b", "likely").alias("b"))
-        check = lambda pairs: with_both(pairs, sets, ["shingles"]).mapInArrow(_confirmed, "a long, b long")
-        if not likely.isEmpty():
-            roots = _merge(roots, check(best))
-            at = lambda side: roots.select(F.col("rep").alias(side), F.col("root").alias(f"{side}_root"))
-            apart = stored(likely.select("a", "b").join(best, ["a", "b"], "left_anti")
-                           .join(at("a"), "a").join(at("b"), "b").filter("a_root != b_root").select("a", "b"))
-            if not apart.isEmpty():
-                roots = _merge(roots, check(apart))
-        buckets = members.select("bucket", "rep").join(
-            chosen.select("bucket", F.col("b").alias("rep")), ["bucket", "rep"], "left_anti")
-        pivots = PIVOTS
+        # An open pair has a leading member, and one outside the largest part.
+        first = Window.partitionBy("bucket").orderBy("rep")
+        pivots = (members.filter("IF(leading <= others, leads, root != largest)")
+                  .withColumn("rank", F.row_number().over(first)).filter(F.col("rank") <= PIVOTS)
+                  .select("bucket", *[F.col(c).alias(f"p_{c}") for c in ("rep", "n", "leads", "root")]))
+        likely = estimated(members.join(pivots, "bucket").filter(
+            "root != p_root AND IF(struct(n, rep) < struct(p_n, p_rep), leads, p_leads)"
+            f" AND 100 * least(n, p_n) >= {THRESHOLD} * greatest(n, p_n)")
+            .select(F.greatest("rep", "p_rep").alias("a"), F.least("rep", "p_rep").alias("b")))
+        # Each member's likeliest partner first; the rest only where still apart.
+        best = stored(confirmed(likeliest(likely)))
+        if not best.isEmpty():
+            roots = _merge(roots, best)
+        rest = likely.select("a", "b").join(likeliest(likely), ["a", "b"], "left_anti")
+        apart = stored(confirmed(_between_roots(roots, rest).select("a", "b")))
+        if not apart.isEmpty():
+            roots = _merge(roots, apart)
+        entries = members.select("bucket", "rep", "n", "leads").join(
+            pivots.select("bucket", F.col("p_rep").alias("rep")), ["bucket", "rep"], "left_anti")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

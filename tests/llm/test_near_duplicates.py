@@ -49,3 +49,16 @@ def test_groups_equal_all_pairs(spark):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}
     assert got == expected(texts)
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_common_passages_and_late_links(spark, monkeypatch):
+    """Many texts around one passage, some above the threshold; few pivots at
+    a time, so that pairs stay open for several rounds."""
+    monkeypatch.setattr("patronage.llm.near_duplicates.PIVOTS", 3)
+    rng = random.Random(5)
+    word = lambda: "w" + str(rng.randrange(10 ** 6))
+    passage = [word() for _ in range(100)]
+    texts = {i: " ".join(passage + [word() for _ in range(rng.choice([8, 14, 16, 18, 22, 30]))]) for i in range(120)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}
+    assert got == expected(texts)
