@@ -103,8 +103,9 @@ def _matrix(column) -> np.ndarray:
 
 
 def _likely(batches):
-    for batch in batches:
-        if batch.num_rows:
+    for whole in batches:
+        for row in range(0, whole.num_rows, 1024):  # bounds the estimate's matrices
+            batch = whole.slice(row, 1024)
             j = estimate(_matrix(batch.column(2)), _matrix(batch.column(3)),
                          batch.column(4).to_numpy(), batch.column(5).to_numpy())
             out = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(j)],
@@ -174,7 +175,7 @@ def _tops(parents: DataFrame) -> DataFrame:
 
 
 def rare_shingles(sets: DataFrame) -> DataFrame:
-    """``(bucket, rep, n, leads)``: the rarest shingles of each of ``sets(rep,
+    """``(bucket, rep, n, place, leads)``: the rarest shingles of each of ``sets(rep,
     shingles)``, as far as another set has them; n is the set's size.
 
     With shingles ordered from rare to common, two sets above the threshold
@@ -190,7 +191,7 @@ def rare_shingles(sets: DataFrame) -> DataFrame:
     placed = shared.select("rep", "n", (F.col("n") - F.size("shared")).alias("alone"), F.posexplode("shared"))
     return stored(placed.withColumn("place", F.col("alone") + F.col("pos")).filter(
         f"place <= n - ceil({THRESHOLD} * n / 100)").select(
-        F.col("col.shingle").alias("bucket"), "rep", "n",
+        F.col("col.shingle").alias("bucket"), "rep", "n", "place",
         F.expr(f"place <= n - ceil({2 * THRESHOLD} * n / {100 + THRESHOLD})").alias("leads")))
 
 
@@ -234,7 +235,7 @@ def link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
     still = members.join(mixed.filter("x != y").select("bucket"), "bucket").select("rep").distinct()
     entries = rare_shingles(sets.join(small_side(stored(still)), "rep", "left_semi"))
     while True:
-        members = entries.join(roots, "rep", "left").select("bucket", "rep", "n", "leads", top)
+        members = entries.join(roots, "rep", "left").select("bucket", "rep", "n", "place", "leads", top)
         parts = members.groupBy("bucket", "root").agg(F.count("*").alias("size"), F.sum(F.col("leads").cast("int")).alias("leading"))
         parts = parts.groupBy("bucket").agg(
             F.max_by("root", "size").alias("largest"), F.sum("leading").alias("leading"),
@@ -246,10 +247,10 @@ def link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
         first = Window.partitionBy("bucket").orderBy("rep")
         pivots = (members.filter("IF(leading <= others, leads, root != largest)")
                   .withColumn("rank", F.row_number().over(first)).filter(F.col("rank") <= PIVOTS)
-                  .select("bucket", *[F.col(c).alias(f"p_{c}") for c in ("rep", "n", "leads", "root")]))
+                  .select("bucket", *[F.col(c).alias(f"p_{c}") for c in ("rep", "n", "place", "root")]))
+        # A pair's first common shingle leaves enough of both sets behind it.
         likely = estimated(members.join(pivots, "bucket").filter(
-            "root != p_root AND IF(struct(n, rep) < struct(p_n, p_rep), leads, p_leads)"
-            f" AND 100 * least(n, p_n) >= {THRESHOLD} * greatest(n, p_n)")
+            f"root != p_root AND {100 + THRESHOLD} * least(n - place, p_n - p_place) >= {THRESHOLD} * (n + p_n)")
             .select(F.greatest("rep", "p_rep").alias("a"), F.least("rep", "p_rep").alias("b")))
         # Each member's likeliest partner first; the rest only where still apart.
         best = stored(confirmed(likeliest(likely)))
@@ -259,7 +260,7 @@ def link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
         apart = stored(confirmed(_between_roots(roots, rest).select("a", "b")))
         if not apart.isEmpty():
             roots = _merge(roots, apart)
-        entries = members.select("bucket", "rep", "n", "leads").join(
+        entries = members.select("bucket", "rep", "n", "place", "leads").join(
             pivots.select("bucket", F.col("p_rep").alias("rep")), ["bucket", "rep"], "left_anti")
 
 
