@@ -4,13 +4,15 @@ The log is read as a file stream with a declared schema.  Every micro-batch
 is merged into a current-version purchases table partitioned by purchase
 day: a transaction's latest ``loaded_at`` wins, so redelivered copies change
 nothing and corrections replace the earlier version however late they come.
-The merge rewrites only the days the batch touches, and the daily revenue
-table is recomputed for exactly those days, so a late row counts in the day
-it belongs to.  A correction may carry another purchase time than the
-version it replaces, so the day of every earlier version is looked up in an
-id index (transaction_id -> current day) partitioned by id range: a batch
-reads only the index blocks of its own ids, never the whole history.  Progress lives in the stream checkpoint; a restart resumes
-after the last committed batch and a replayed batch merges idempotently.
+The merge rewrites only the days the batch touches, and the daily figures
+are recomputed for exactly those days, so a late row counts in the day it
+belongs to.
+
+A correction may carry another purchase time than the version it replaces.
+An append-only index (transaction_id, purchase_day) therefore remembers every
+day a transaction was ever seen in.  It is written before the tables change, so
+a batch that stopped between any two writes finds the same days when it is
+replayed.  Progress lives in the stream checkpoint.
 """
 
 from __future__ import annotations
@@ -19,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patronage.session import checkpoint_dir, dataset_tag, output_dir
+from patronage.session import checkpoint_dir, checkpointed, dataset_tag, output_dir
 from patronage.sources.purchases import current_versions
 from patronage.sources.tables import SCHEMAS
-from patronage.streaming.store import PartitionedStore, in_partitions, partition_values
+from patronage.streaming.store import (PartitionedStore, in_partitions, partition_values,
+                                       read_if_exists)
 
 LOG_COLUMNS = [f.name for f in SCHEMAS["purchase_log"].fields]
 SINK_SCHEMA = T.StructType(SCHEMAS["purchase_log"].fields
@@ -35,23 +38,21 @@ DAILY_SCHEMA = T.StructType([
 # A row is late when it reaches the log more than this long after the purchase.
 LATE_AFTER_HOURS = 24
 
-# Transaction ids per block of the id index; size it so a block holds a few
-# million transactions of the log's id range.
-ID_BLOCK = 1_000_000
 INDEX_SCHEMA = T.StructType([
-    T.StructField("transaction_id", T.LongType()), T.StructField("purchase_day", T.DateType()),
-    T.StructField("id_block", T.LongType())])
+    T.StructField("transaction_id", T.LongType()), T.StructField("purchase_day", T.DateType())])
+
+# Matches the log as one file and as a folder of part files.
+LOG_GLOB = "{purchase_log}.parquet"
 
 
 def purchase_log_stream(spark: SparkSession, folder: str, file_glob: str = "purchase_log*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """The purchase log files in ``folder`` as a stream (declared schema);
-    files are taken in arrival order."""
-    reader = (spark.readStream.schema(SCHEMAS["purchase_log"])
-              .option("pathGlobFilter", file_glob))
+    """The purchase log in ``folder`` as a stream (declared schema), from all
+    files and folders of files that match ``file_glob``, in arrival order."""
+    reader = spark.readStream.schema(SCHEMAS["purchase_log"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 def daily_figures(rows: DataFrame) -> DataFrame:
@@ -67,46 +68,40 @@ def daily_figures(rows: DataFrame) -> DataFrame:
 
 class PurchaseMerger:
     """foreachBatch function merging batches into the current-version table
-    and, optionally, refreshing the daily revenue of the touched days.  The
-    id index lives beside the table, at ``<sink_path>_ids``."""
+    and, with ``daily_path``, refreshing the ``figures`` of the touched days.
+    The index of days lives beside the table, at ``<sink_path>_ids``."""
 
     def __init__(self, spark: SparkSession, sink_path: str, daily_path: str | None = None,
-                 id_block: int = ID_BLOCK):
+                 figures=daily_figures, figures_schema: T.StructType = DAILY_SCHEMA):
+        self.spark, self.figures = spark, figures
         self.sink = PartitionedStore(spark, sink_path, SINK_SCHEMA, "purchase_day")
-        self.index = PartitionedStore(spark, sink_path.rstrip("/") + "_ids", INDEX_SCHEMA, "id_block")
-        self.daily = PartitionedStore(spark, daily_path, DAILY_SCHEMA, "purchase_day") if daily_path else None
-        self.id_block = id_block
+        self.index_path = sink_path.rstrip("/") + "_ids"
+        self.daily = PartitionedStore(spark, daily_path, figures_schema, "purchase_day") if daily_path else None
+
+    def _remember_days(self, seen: DataFrame) -> list:
+        """Every day that a transaction of ``seen`` was or is now seen in."""
+        first, last = seen.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+        # Files of the index cover narrow id ranges, so the scan skips most.
+        known = read_if_exists(self.spark, self.index_path, INDEX_SCHEMA).filter(
+            F.col("transaction_id").between(F.lit(first), F.lit(last)))
+        earlier = known.join(seen.select("transaction_id"), "transaction_id", "left_semi")
+        days = set(partition_values(seen, "purchase_day")) | set(partition_values(earlier, "purchase_day"))
+        new = checkpointed(seen.join(known, ["transaction_id", "purchase_day"], "left_anti"))
+        (new.repartitionByRange("transaction_id").sortWithinPartitions("transaction_id")
+         .write.mode("append").parquet(self.index_path))
+        return list(days)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = current_versions(batch.select(*LOG_COLUMNS)).withColumn(
-            "purchase_day", F.to_date("transaction_date"))
-        ids = fresh.select("transaction_id",
-                           F.floor(F.col("transaction_id") / F.lit(self.id_block)).alias("id_block"))
-        blocks = partition_values(ids, "id_block")
-        if not blocks:
+        fresh = checkpointed(current_versions(batch.select(*LOG_COLUMNS)).withColumn(
+            "purchase_day", F.to_date("transaction_date")))
+        if fresh.isEmpty():
             return
-        known = self.index.read().filter(in_partitions("id_block", blocks))
-        # Days holding an earlier version of a batch transaction are touched too.
-        earlier = known.join(ids.select("transaction_id"), "transaction_id", "left_semi")
-        days = sorted(set(partition_values(fresh, "purchase_day"))
-                      | set(partition_values(earlier, "purchase_day")))
+        days = self._remember_days(fresh.select("transaction_id", "purchase_day"))
         touched = self.sink.read().filter(in_partitions("purchase_day", days))
-        merged = current_versions(touched.unionByName(fresh))
-        # Every touched day is rewritten from its merged rows.  A correction
-        # that moves the only row of a day to another day would leave that
-        # day's folder unrewritten; corrections in the log change status,
-        # not the purchase time.
-        self.sink.replace_partitions(merged)
-        after = self.sink.read().filter(in_partitions("purchase_day", days))
-        # The index learns each batch id's winning day only after the table
-        # holds it, so a replay of this batch still finds every day to touch.
-        winners = (after.join(ids.select("transaction_id"), "transaction_id", "left_semi")
-                   .select("transaction_id", "purchase_day",
-                           F.floor(F.col("transaction_id") / F.lit(self.id_block)).alias("id_block")))
-        kept = known.join(ids.select("transaction_id"), "transaction_id", "left_anti")
-        self.index.replace_partitions(kept.unionByName(winners))
+        self.sink.replace_partitions(current_versions(touched.unionByName(fresh)), days)
         if self.daily is not None:
-            self.daily.replace_partitions(daily_figures(after))
+            after = self.sink.read().filter(in_partitions("purchase_day", days))
+            self.daily.replace_partitions(self.figures(after), days)
 
 
 def run_purchase_stream(spark: SparkSession, folder: str, sink_path: str, checkpoint_path: str,
@@ -131,7 +126,7 @@ def purchase_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return the table (one row per transaction_id, log columns only)."""
     base = _locations(spark, root, "purchase_stream")
     run_purchase_stream(spark, root, f"{base}/purchases", f"{base}/_checkpoint",
-                        daily_path=f"{base}/daily_revenue", file_glob="purchase_log.parquet")
+                        daily_path=f"{base}/daily_revenue", file_glob=LOG_GLOB)
     return PartitionedStore(spark, f"{base}/purchases", SINK_SCHEMA, "purchase_day").read().select(*LOG_COLUMNS)
 
 
@@ -140,6 +135,6 @@ def daily_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
     revenue and late rows by purchase day."""
     base = _locations(spark, root, "purchase_stream")
     run_purchase_stream(spark, root, f"{base}/purchases", f"{base}/_checkpoint",
-                        daily_path=f"{base}/daily_revenue", file_glob="purchase_log.parquet")
+                        daily_path=f"{base}/daily_revenue", file_glob=LOG_GLOB)
     daily = PartitionedStore(spark, f"{base}/daily_revenue", DAILY_SCHEMA, "purchase_day").read()
     return daily.select("purchase_day", "purchases", "customers", "revenue", "late_rows")

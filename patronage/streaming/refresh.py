@@ -1,12 +1,12 @@
 """Incremental refresh of per-customer purchase metrics.
 
 The purchase log arrives in daily batches (by the date of ``loaded_at``).
-Each merge keeps the current version of every transaction in a purchases
-store and recomputes the metrics of exactly the customer buckets it touches,
-so the stored metrics always equal a full recompute over everything loaded
-so far.  Merged batch dates are recorded after the tables are written; a
-restart resumes after the last recorded date, and replaying a date changes
-nothing because the merge keeps the latest version per transaction.
+Each merge keeps the current version of every transaction and the figures of
+every customer and purchase day, rewriting only the days it touches.  The
+metrics table, one row per customer, is rolled up from those figures, so it
+always equals a full recompute over everything loaded so far and no run reads
+the purchase history again.  Merged dates are recorded last; a run that stopped
+before that repeats its merge, which changes nothing that was already merged.
 
 Several pending dates are merged in one pass when a run catches up: the
 latest-version rule does not depend on the order of merging, so the result
@@ -22,67 +22,56 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronage.session import dataset_tag, output_dir
-from patronage.sources.purchases import current_versions
-from patronage.sources.tables import SCHEMAS, read_table
-from patronage.streaming.store import PartitionedStore, in_partitions, partition_values
+from patronage.sources.tables import read_table
+from patronage.streaming.purchases import PurchaseMerger
+from patronage.streaming.store import partition_values, read_if_exists
 
-LOG_COLUMNS = [f.name for f in SCHEMAS["purchase_log"].fields]
-STORE_SCHEMA = T.StructType(SCHEMAS["purchase_log"].fields + [T.StructField("bucket", T.IntegerType())])
+CUSTOMER_DAY_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.LongType()), T.StructField("purchases", T.LongType()),
+    T.StructField("revenue", T.DecimalType(28, 2)),
+    T.StructField("first_purchase_date", T.TimestampNTZType()),
+    T.StructField("last_purchase_date", T.TimestampNTZType()),
+    T.StructField("purchase_day", T.DateType())])
 METRICS_SCHEMA = T.StructType([
     T.StructField("customer_id", T.LongType()), T.StructField("frequency", T.LongType()),
     T.StructField("monetary", T.DecimalType(18, 2)),
     T.StructField("first_purchase_date", T.TimestampNTZType()),
-    T.StructField("last_purchase_date", T.TimestampNTZType()),
-    T.StructField("bucket", T.IntegerType())])
-BATCH_LOG_SCHEMA = T.StructType([T.StructField("merged", T.BooleanType()),
-                                T.StructField("batch_date", T.DateType())])
-
-
-def customer_bucket(buckets: int):
-    return F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int")
+    T.StructField("last_purchase_date", T.TimestampNTZType())])
+BATCH_LOG_SCHEMA = T.StructType([T.StructField("batch_date", T.DateType())])
 
 
-def customer_metrics(rows: DataFrame) -> DataFrame:
-    """frequency, monetary (0 when all amounts are NULL), first and last
-    purchase per customer, keeping the bucket column."""
-    return rows.groupBy("customer_id", "bucket").agg(
-        F.count(F.lit(1)).alias("frequency"),
-        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(18,2)").alias("monetary"),
+def customer_days(rows: DataFrame) -> DataFrame:
+    """Purchases, revenue (0 when all amounts are NULL), first and last
+    purchase per customer and purchase day; rows without a customer drop out."""
+    return rows.filter(F.col("customer_id").isNotNull()).groupBy("customer_id", "purchase_day").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
         F.min("transaction_date").alias("first_purchase_date"),
         F.max("transaction_date").alias("last_purchase_date"))
 
 
+def customer_metrics(days: DataFrame) -> DataFrame:
+    """One row per customer from the figures of ``customer_days``."""
+    return days.groupBy("customer_id").agg(
+        F.sum("purchases").alias("frequency"),
+        F.sum("revenue").cast("decimal(18,2)").alias("monetary"),
+        F.min("first_purchase_date").alias("first_purchase_date"),
+        F.max("last_purchase_date").alias("last_purchase_date"))
+
+
 class MetricsRefresher:
-    """Purchases store, metrics store and batch log under ``base``."""
+    """Purchases, customer days, metrics and merged dates under ``base``."""
 
-    def __init__(self, spark: SparkSession, base: str, buckets: int = 16):
-        self.spark, self.buckets = spark, buckets
-        self.purchases = PartitionedStore(spark, f"{base}/purchases", STORE_SCHEMA, "bucket")
-        self.metrics = PartitionedStore(spark, f"{base}/metrics", METRICS_SCHEMA, "bucket")
-        self.log_path = f"{base}/merged_batches"
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.merge = PurchaseMerger(spark, f"{base}/purchases", f"{base}/customer_days",
+                                    customer_days, CUSTOMER_DAY_SCHEMA)
+        self.metrics_path, self.log_path = f"{base}/metrics", f"{base}/merged_batches"
 
     def last_merged(self) -> dt.date | None:
-        log = PartitionedStore(self.spark, self.log_path, BATCH_LOG_SCHEMA, "batch_date").read()
+        log = read_if_exists(self.spark, self.log_path, BATCH_LOG_SCHEMA)
         return log.select(F.max("batch_date")).first()[0]
 
-    def merge(self, rows: DataFrame) -> None:
-        """Merge raw log rows (any number of batches) into both stores."""
-        fresh = current_versions(rows.select(*LOG_COLUMNS)).withColumn("bucket", customer_bucket(self.buckets))
-        store = self.purchases.read()
-        earlier = store.join(fresh.select("transaction_id"), "transaction_id", "left_semi")
-        touched = sorted(set(partition_values(fresh, "bucket")) | set(partition_values(earlier, "bucket")))
-        if not touched:
-            return
-        kept = store.filter(in_partitions("bucket", touched))
-        # The latest version wins across the store and the batch; then rows
-        # whose current version has no customer are not stored.
-        merged = current_versions(kept.unionByName(fresh)).filter(F.col("customer_id").isNotNull())
-        # Versions that moved to another customer bucket are dropped from the
-        # old bucket because the whole old bucket is rewritten from `merged`.
-        self.purchases.replace_partitions(merged)
-        after = self.purchases.read().filter(in_partitions("bucket", touched))
-        self.metrics.replace_partitions(customer_metrics(after))
-
     def run(self, log: DataFrame, until: dt.date | None = None) -> None:
         """Merge every pending daily batch (after the last recorded one, up
         to ``until``) and record their dates."""
@@ -96,14 +85,13 @@ class MetricsRefresher:
         dates = partition_values(pending.select(day.alias("d")), "d")
         if not dates:
             return
-        self.merge(pending)
-        # Appended after the tables are written; a repeated date is harmless.
-        (self.spark.createDataFrame([(True, d) for d in dates], BATCH_LOG_SCHEMA).coalesce(1)
+        self.merge(pending, 0)
+        customer_metrics(self.merge.daily.read()).write.mode("overwrite").parquet(self.metrics_path)
+        (self.spark.createDataFrame([(d,) for d in dates], BATCH_LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.log_path))
 
     def table(self) -> DataFrame:
-        return self.metrics.read().select("customer_id", "frequency", "monetary",
-                                          "first_purchase_date", "last_purchase_date")
+        return read_if_exists(self.spark, self.metrics_path, METRICS_SCHEMA)
 
 
 def rfm_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,18 @@ from pyspark.sql import types as T
 
 from patronage.session import checkpointed
 
+# False in the one marker row that every rewritten partition holds.  It makes
+# an overwrite reach partitions that keep no row, so nothing has to be deleted.
+_LIVE = "_live"
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or no rows before its first write."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
 
 class PartitionedStore:
     """Parquet table at ``path`` with ``schema``, partitioned by ``part_col``."""
@@ -22,22 +34,21 @@ class PartitionedStore:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part_col: str):
         self.spark, self.path, self.schema, self.part_col = spark, path, schema, part_col
 
-    def exists(self) -> bool:
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(p)
-
     def read(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Overwrite exactly the partitions present in ``rows``.  ``rows`` is
-        materialised first, since it is usually computed from this table."""
-        rows = checkpointed(rows.select(*[f.name for f in self.schema.fields]))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        stored = T.StructType([T.StructField(_LIVE, T.BooleanType()), *self.schema.fields])
+        return read_if_exists(self.spark, self.path, stored).filter(_LIVE).select(*self.schema.names)
+
+    def replace_partitions(self, rows: DataFrame, values: list) -> None:
+        """Make the partitions ``values`` hold exactly ``rows``, which lie in
+        them.  ``rows`` is materialised first, since it is usually computed
+        from this table, and arranged by partition, so files do not multiply
+        with tasks; Spark splits a partition that is large."""
+        rows = checkpointed(rows.select(*self.schema.names)).withColumn(_LIVE, F.lit(True))
+        markers = self.spark.createDataFrame([(v,) for v in values],
+                                             T.StructType([self.schema[self.part_col]]))
+        (rows.unionByName(markers.withColumn(_LIVE, F.lit(False)), allowMissingColumns=True)
+         .hint("rebalance", self.part_col)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.part_col).parquet(self.path))
 
 
@@ -48,6 +59,6 @@ def partition_values(df: DataFrame, col: str) -> list:
 
 
 def in_partitions(col: str, values: list):
-    if not values:
-        return F.lit(False)
-    return F.col(col).isin(values)
+    """True for rows of the partitions ``values``, the NULL one included."""
+    named = F.col(col).isin([v for v in values if v is not None])
+    return named | F.col(col).isNull() if None in values else named
