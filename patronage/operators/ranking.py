@@ -13,11 +13,11 @@ the two passes.
 
 from __future__ import annotations
 
-import bisect
 from fractions import Fraction
 from typing import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 from patronage.session import checkpointed
 
 POS_START, POS_END = "_pos_start", "_pos_end"
-_PART, _CUM, _W = "_part", "_cum_in_part", "_weight"
+_PART, _CUM, _W, _OFFSET = "_part", "_cum_in_part", "_weight", "_offset"
+_COLUMN = "_column"
 
 
 def positions(df: DataFrame, order: list[Column], weight: str | None = None
@@ -48,36 +49,30 @@ def positions(df: DataFrame, order: list[Column], weight: str | None = None
         schema = T.StructType(ranged.schema.fields + [T.StructField(_CUM, T.LongType())])
         w_col, cum_col = _W, _CUM
 
-        def running_weights(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def running_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Running sum of the weights over one sorted partition.  Defined
             # here so it is shipped by value to the Python workers.
             total = 0
-            for pdf in batches:
-                cum = pdf[w_col].astype("int64").cumsum() + total
+            for batch in batches:
+                cum = pc.add(pc.cumulative_sum(batch.column(w_col)), total)
                 if len(cum):
-                    total = int(cum.iloc[-1])
-                pdf[cum_col] = cum
-                yield pdf
+                    total = cum[-1].as_py()
+                yield pa.RecordBatch.from_arrays([*batch.columns, cum], names=[*batch.schema.names, cum_col])
 
-        ranged = ranged.mapInPandas(running_weights, schema)
+        ranged = ranged.mapInArrow(running_weights, schema)
     ranged = checkpointed(ranged)
 
     # One row per partition: safe to bring to the driver.
     totals = dict(ranged.groupBy(_PART).agg(F.max(_CUM)).collect())
-    offsets, running = {}, 0
+    offsets, running = [], 0
     for part in sorted(totals):
-        offsets[part] = running
+        offsets.append((part, running))
         running += int(totals[part])
-    if offsets:
-        pairs = []
-        for part, off in offsets.items():
-            pairs += [F.lit(part), F.lit(off).cast("long")]
-        offset = F.element_at(F.create_map(*pairs), F.col(_PART))
-    else:
-        offset = F.lit(0).cast("long")
-    numbered = (ranged.withColumn(POS_END, offset + F.col(_CUM))
+    offsets = df.sparkSession.createDataFrame(offsets, f"{_PART} int, {_OFFSET} long")
+    numbered = (ranged.join(F.broadcast(offsets), _PART)
+                .withColumn(POS_END, F.col(_OFFSET) + F.col(_CUM))
                 .withColumn(POS_START, F.col(POS_END) - F.col(_W))
-                .drop(_PART, _CUM, _W))
+                .drop(_PART, _CUM, _W, _OFFSET))
     return numbered, running
 
 
@@ -127,11 +122,6 @@ class QuantileEdges:
         return out
 
 
-# Distinct values a quantile computation may bring to the driver; beyond
-# this the distributed rank runs instead.
-LOCAL_DISTINCT_LIMIT = 100_000
-
-
 def _edges_from_positions(probs, n, value_at):
     edges, tests = [], []
     for p in probs:
@@ -148,47 +138,40 @@ def _edges_from_positions(probs, n, value_at):
     return QuantileEdges(list(probs), edges, tests, n)
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: list[Fraction],
-                    local_limit: int = LOCAL_DISTINCT_LIMIT) -> QuantileEdges:
-    """Exact quantiles of the non-null values of ``column``.
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[Fraction]) -> dict[str, QuantileEdges]:
+    """Exact quantiles of the non-null values of each column.
 
-    Values are first counted per distinct value (a partial aggregation, so
-    hot values cost nothing).  When at most ``local_limit`` distinct values
-    exist, their counts are small enough to rank on the driver; otherwise the
-    counted table is ranked by the distributed rank and only the rows
-    covering the needed positions are fetched.
+    The values of all columns are counted per distinct value (a partial
+    aggregation, so hot values cost nothing) and ranked together in one
+    distributed pass; only the rows that cover the needed positions are fetched.
     """
-    counts = df.groupBy(column).count().filter(F.col(column).isNotNull())
-    few = counts.limit(local_limit + 1).collect()
-    if len(few) <= local_limit:
-        ordered = sorted((r[0], int(r[1])) for r in few)
-        n = sum(c for _, c in ordered)
-        if n == 0:
-            return QuantileEdges(probs, [], [], 0)
-        starts, running = [], 0
-        for _, c in ordered:
-            starts.append(running)
-            running += c
-
-        def value_at_local(k):
-            return ordered[bisect.bisect_right(starts, k) - 1][0]
-        return _edges_from_positions(probs, n, value_at_local)
-
-    numbered, n = positions(counts, [F.col(column).asc()], weight="count")
-    needed = set()
-    for p in probs:
-        pos = Fraction(p) * (n - 1)
-        needed |= {pos.numerator // pos.denominator, -(-pos.numerator // pos.denominator)}
-    cond = None
-    for k in sorted(needed):
-        c = (F.col(POS_START) <= k) & (F.col(POS_END) > k)
-        cond = c if cond is None else (cond | c)
-    # At most two rows per requested probability.
-    rows = numbered.filter(cond).select(column, POS_START, POS_END).collect()
-
-    def value_at(k):
-        for v, s, e in rows:
-            if s <= k < e:
-                return v
-        raise AssertionError(f"position {k} not found")
-    return _edges_from_positions(probs, n, value_at)
+    # Every value keeps its own type: one field per column, the others NULL.
+    values = [F.struct(F.lit(i).alias(_COLUMN),
+                       *[(F.col(c) if c == column else F.lit(None).cast(df.schema[c].dataType)).alias(c)
+                         for c in columns])
+              for i, column in enumerate(columns)]
+    counts = (df.select(F.explode(F.array(*values)).alias("_value")).select("_value.*")
+              .filter(" or ".join(f"`{c}` is not null" for c in columns))
+              .groupBy(_COLUMN, *columns).count())
+    numbered, _ = positions(counts, [F.col(c).asc() for c in [_COLUMN, *columns]], weight="count")
+    spans = {r[0]: r[1:] for r in numbered.groupBy(_COLUMN).agg(F.min(POS_START), F.max(POS_END)).collect()}
+    needed = F.lit(False)
+    for start, end in spans.values():
+        for p in probs:
+            pos = Fraction(p) * (end - start - 1)
+            for k in {pos.numerator // pos.denominator, -(-pos.numerator // pos.denominator)}:
+                needed = needed | ((F.col(POS_START) <= start + k) & (F.col(POS_END) > start + k))
+    # At most two rows per column and requested probability.
+    rows = numbered.filter(needed).collect()
+
+    out = {}
+    for i, column in enumerate(columns):
+        if i not in spans:
+            out[column] = QuantileEdges(probs, [], [], 0)
+            continue
+        start, end = spans[i]
+
+        def value_at(k):
+            return next(r[column] for r in rows if r[POS_START] <= start + k < r[POS_END])
+        out[column] = _edges_from_positions(probs, end - start, value_at)
+    return out

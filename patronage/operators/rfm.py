@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from patronage.functions.dates import calendar_days, elapsed_days
 from patronage.functions.segments import weighted_score
 from patronage.operators.ranking import add_ntile, exact_quantiles
+from patronage.session import checkpointed
 
 METRICS = ("recency", "frequency", "monetary")
 SCORES = {"recency": "r_score", "frequency": "f_score", "monetary": "m_score"}
@@ -49,20 +50,22 @@ def rfm_metrics(purchases: DataFrame, as_of=None, days: str = "elapsed",
     SQL and skip NULL amounts.  One partial + final aggregation on the key, so
     a customer holding a large share of rows is combined map-side.
     """
-    if as_of is None:
-        as_of_col = latest_date(purchases, date)
-    elif isinstance(as_of, Column):
-        as_of_col = as_of
-    else:
-        as_of_col = F.lit(as_of).cast(purchases.schema[date].dataType)
     money_type = purchases.schema[amount].dataType
-    agg = (purchases.filter(F.col(key).isNotNull())
-           .groupBy(key)
+    agg = (purchases.groupBy(key)
            .agg(F.max(date).alias("last_purchase_date"),
                 F.min(date).alias("first_purchase_date"),
                 F.count(F.lit(1)).alias("frequency"),
                 F.sum(amount).alias("_sum"),
                 F.count(amount).alias("_n_amount")))
+    if as_of is None:
+        # One row per customer is kept, so the purchases are read only once.
+        agg = checkpointed(agg)
+        as_of_col = latest_date(agg, "last_purchase_date")
+    elif isinstance(as_of, Column):
+        as_of_col = as_of
+    else:
+        as_of_col = F.lit(as_of).cast(purchases.schema[date].dataType)
+    agg = agg.filter(F.col(key).isNotNull())
     if empty_monetary == "zero":
         zero = F.lit(0).cast(money_type)
         monetary = F.coalesce(F.col("_sum").cast(money_type), zero)
@@ -87,7 +90,7 @@ def _with_score(df: DataFrame, metric: str, score: Column) -> DataFrame:
 
 
 def quintile_edges(rfm: DataFrame, metrics=METRICS):
-    return {m: exact_quantiles(rfm, m, QUINTILES) for m in metrics}
+    return exact_quantiles(rfm, list(metrics), QUINTILES)
 
 
 def score_quantile(rfm: DataFrame, metrics=METRICS, edges=None, strict: bool = True) -> DataFrame:

@@ -25,7 +25,7 @@ from patronage.operators.rfm import latest_date
 from patronage.operators.shares import grand_total
 from patronage.operators.targets import trailing_year_target
 from patronage.plans.compact_reports import segment_statistics_of
-from patronage.plans.scoring import standard_scores
+from patronage.plans.scoring import score_standard, standard_scores
 from patronage.session import checkpointed
 from patronage.sources.purchases import customers, purchases
 
@@ -58,8 +58,8 @@ def features_of(purchase_rows: DataFrame, scores: DataFrame) -> DataFrame:
 
 def customer_features(spark: SparkSession, root: str) -> DataFrame:
     """Behaviour, tenure and velocity features of every scored customer."""
-    rows = purchases(spark, root)
-    return features_of(rows, standard_scores(spark, root))
+    rows = checkpointed(purchases(spark, root).drop("loaded_at"))
+    return features_of(rows, score_standard(rows))
 
 
 def standardized_features(spark: SparkSession, root: str) -> DataFrame:
@@ -164,22 +164,16 @@ def cluster_segment_matrix(spark: SparkSession, root: str) -> DataFrame:
         (F.sum("monetary").cast("double") / F.count(F.lit(1))).alias("avg_monetary"))
 
 
-def silhouette_discrete(points: DataFrame, columns: list[str], label: str,
-                        max_distinct: int = 4096) -> DataFrame:
-    """Exact mean Euclidean silhouette, every pair of rows counted.
+def silhouette_of_scores(points: DataFrame, label: str) -> DataFrame:
+    """Exact mean Euclidean silhouette on the three 1-5 scores, every pair of
+    rows counted.
 
-    Rows are first counted per distinct (point, label) in Spark; the pair
-    sums then run over distinct points only, which is exact and cheap when
-    the points live on a small grid (such as 1-5 scores).  Refuses inputs
-    with more distinct points than ``max_distinct`` (a score grid of 125
-    cells holds at most 125 x k), which bounds the driver's pair matrix to
-    max_distinct^2 doubles (128 MiB).
+    Rows are first counted per (scores, label) in Spark.  At most 125 score
+    cells exist per label, whatever the number of customers, so the pair sums
+    over cells are taken on the driver.
     """
-    counted = points.groupBy(*columns, label).agg(F.count(F.lit(1)).alias("_w"))
-    n_distinct = counted.count()
-    if n_distinct > max_distinct:
-        raise ValueError(f"{n_distinct} distinct points; use a squared-distance silhouette")
-    rows = counted.collect()  # bounded by max_distinct
+    columns = ["r_score", "f_score", "m_score"]
+    rows = points.groupBy(*columns, label).agg(F.count(F.lit(1)).alias("_w")).collect()
     spark = points.sparkSession
     if not rows:
         return spark.createDataFrame([(None, 0, "euclidean")],
@@ -212,7 +206,7 @@ def silhouette_discrete(points: DataFrame, columns: list[str], label: str,
 def silhouette_score(spark: SparkSession, root: str) -> DataFrame:
     """Mean Euclidean silhouette of the fixed-centre clustering on scores."""
     scores = nearest_fixed_centre(standard_scores(spark, root))
-    return silhouette_discrete(scores, ["r_score", "f_score", "m_score"], "cluster")
+    return silhouette_of_scores(scores, "cluster")
 
 
 # ---------------------------------------------------------------- value
@@ -249,8 +243,9 @@ def linear_baseline_of(scores: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def baseline_inputs(spark: SparkSession, root: str):
-    rows = purchases(spark, root)
-    scores = standard_scores(spark, root)
+    # Written once, so that scores, target and features share one deduplication.
+    rows = checkpointed(purchases(spark, root).drop("loaded_at"))
+    scores = score_standard(rows)
     people = customers(spark, root)
     target = trailing_year_target(rows, people, latest_date(rows))
     known = scores.join(people.select("customer_id"), "customer_id", "left_semi")

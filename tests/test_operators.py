@@ -23,7 +23,7 @@ from patronage.operators.ranking import add_ntile, exact_quantiles, positions, P
 from patronage.operators.rfm import (RepeatedQuantileEdges, score_auto, score_equal_width,
                                      score_quantile)
 from patronage.operators.targets import trailing_year_target
-from patronage.plans.value_reports import silhouette_discrete, split_rows
+from patronage.plans.value_reports import silhouette_of_scores, split_rows
 from patronage.sources.adapters import adapt_invoices
 
 
@@ -101,9 +101,18 @@ def test_exact_quantiles_match_numpy(spark):
     df = spark.createDataFrame([(v,) for v in values], "x long")
     probs = [Fraction(k, 5) for k in range(6)]
     want = np.quantile(np.array(values, dtype=float), [float(p) for p in probs])
-    for limit in (0, 10, 10 ** 5):  # distributed rank, then the local path
-        q = exact_quantiles(df, "x", probs, local_limit=limit)
-        assert [float(e) for e in q.edges] == pytest.approx(list(want))
+    q = exact_quantiles(df, ["x"], probs)["x"]
+    assert [float(e) for e in q.edges] == pytest.approx(list(want))
+
+
+def test_exact_quantiles_of_several_columns_keep_their_types(spark):
+    big = 2 ** 60
+    rows = [(big + i, Decimal(i) / 100, None) for i in range(5)] + [(None, Decimal("0.04"), None)]
+    df = spark.createDataFrame(rows, "a long, b decimal(18,2), c double")
+    q = exact_quantiles(df, ["a", "b", "c"], [Fraction(0), Fraction(1, 2), Fraction(1)])
+    assert q["a"].edges == [big, big + 2, big + 4]
+    assert q["b"].edges == [0, Fraction(25, 1000), Fraction(4, 100)]
+    assert (q["b"].n, q["c"].n) == (6, 0)
 
 
 def test_weighted_positions_are_running_sums(spark):
@@ -266,7 +275,7 @@ def test_discrete_silhouette_matches_all_pairs(spark):
     rnd = random.Random(9)
     pts = [(rnd.randint(1, 3), rnd.randint(1, 3), rnd.randint(0, 2)) for _ in range(60)]
     df = spark.createDataFrame(pts, "x int, y int, label int")
-    got = silhouette_discrete(df, ["x", "y"], "label").first().silhouette
+    got = silhouette_of_scores(df.selectExpr("x r_score", "y f_score", "0 m_score", "label"), "label").first().silhouette
     arr = np.array([(p[0], p[1]) for p in pts], dtype=float)
     lab = np.array([p[2] for p in pts])
     d = np.sqrt(((arr[:, None] - arr[None]) ** 2).sum(-1))

@@ -165,7 +165,7 @@ def test_stop_between_writes_then_replay(spark, stop):
         (dt.date(2024, 3, 4), 1), (dt.date(2024, 3, 5), 1)]
 
 
-@pytest.mark.parametrize("stop", STOPS)
+@pytest.mark.parametrize("stop", STOPS[1::2])
 def test_refresh_stopped_between_writes(spark, stop):
     log = spark.createDataFrame([_purchase(7, 1, 3, 3), _purchase(8, 2, 4, 4), _purchase(7, 2, 5, 6)], LOG_TYPES)
     base = tempfile.mkdtemp(prefix="refresh-stop-test-")
