@@ -87,14 +87,17 @@ def rfm_compact_marketplace(spark: SparkSession, root: str) -> DataFrame:
                                            read_table(spark, root, "market_order_lines")))
 
 
-def adapt_retail_receipts(spark: SparkSession, root: str) -> DataFrame:
-    """Retail receipts as canonical transactions (unreadable dates left out)."""
-    return retail_transactions(spark, root)
+def retail_quarantine_path(spark: SparkSession, root: str) -> str:
+    """Where the raw retail receipts with unreadable dates are written."""
+    return output_dir(spark, dataset_tag(root), "retail_quarantine")
 
 
-def retail_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Raw retail receipts whose date cannot be read."""
-    return adapt_retail(read_table(spark, root, "retail_receipts"))[1]
+def adapt_retail_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Retail receipts as canonical transactions; raw receipts whose date
+    cannot be read are written to the quarantine table instead."""
+    readable, unreadable = adapt_retail(read_table(spark, root, "retail_receipts"))
+    unreadable.write.mode("overwrite").parquet(retail_quarantine_path(spark, root))
+    return readable
 
 
 def adapt_invoice_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -67,8 +67,13 @@ def _read_clusters(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _stage_dir(spark: SparkSession, root: str, profile: str) -> str:
-    tables = ["purchase_log", "shoppers"] if profile == "standard" else ["retail_receipts", "retail_members"]
-    return output_dir(spark, dataset_tag(root), f"{profile}-{input_fingerprint(spark, root, tables)}")
+    """Folder of a profile's results for these inputs and clustering settings."""
+    tables, *settings = {
+        "standard": (["purchase_log", "shoppers"], STANDARD_CLUSTER_FEATURES, list(STANDARD_KS)),
+        "compact": (["retail_receipts", "retail_members"], COMPACT_CLUSTER_FEATURES, list(COMPACT_KS)),
+    }[profile]
+    key = input_fingerprint(spark, root, tables, str(settings))
+    return output_dir(spark, dataset_tag(root), f"{profile}-{key}")
 
 
 def _sweep_frame(spark: SparkSession, sweep: list[dict], chosen: int) -> DataFrame:
@@ -217,8 +222,10 @@ def compact_model_rows(spark: SparkSession, root: str) -> DataFrame:
 def _fit_one(spark, root, candidate: Candidate) -> DataFrame:
     rows = standard_model_rows(spark, root)
     model = candidate.fit(rows.filter(~F.col("is_test")), STANDARD_LTV_FEATURES)
-    out = model.predict(rows).select("customer_id", LABEL, F.col("prediction").alias("predicted_ltv"))
-    return checkpointed(out)
+    out = checkpointed(model.predict(rows).select("customer_id", LABEL,
+                                                  F.col("prediction").alias("predicted_ltv")))
+    rows.unpersist()
+    return out
 
 
 def forest_ltv_model(spark: SparkSession, root: str) -> DataFrame:
@@ -246,11 +253,14 @@ def _importance_frame(spark, model) -> DataFrame:
 
 
 def compare_ltv_models(spark: SparkSession, root: str) -> DataFrame:
-    """Test-set and five-fold figures of the four standard models."""
+    """Test-set and five-fold figures of the four standard models, written to
+    the comparison table and read back."""
     rows = standard_model_rows(spark, root)
     table, _ = compare(rows, STANDARD_CANDIDATES, STANDARD_LTV_FEATURES)
     rows.unpersist()
-    return _comparison_frame(spark, table)
+    path = f"{_stage_dir(spark, root, 'standard')}/model_comparison"
+    _comparison_frame(spark, table).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
@@ -287,7 +297,7 @@ def ltv_standard_job(spark: SparkSession, root: str) -> DataFrame:
     result.write.mode("overwrite").parquet(f"{out}/ltv_predictions")
     _comparison_frame(spark, table).write.mode("overwrite").parquet(f"{out}/model_comparison")
     _importance_frame(spark, best).write.mode("overwrite").parquet(f"{out}/feature_importance")
-    summary = _summary(result, best_name, next(t for t in table if t["is_best"]))
+    summary = standard_summary(result, best_name, next(t for t in table if t["is_best"]))
     summary.write.mode("overwrite").parquet(f"{out}/ltv_summary")
     return spark.read.parquet(f"{out}/ltv_predictions")
 
@@ -301,6 +311,18 @@ def _summary(result: DataFrame, model: str, figs: dict) -> DataFrame:
         F.sum(LABEL).alias("total_actual_ltv"))
 
 
+def standard_summary(result: DataFrame, model: str, figs: dict) -> DataFrame:
+    """The run summary with mean errors and mean accuracy; percentages and
+    accuracies leave out customers without actual value."""
+    error = F.abs("prediction_error")
+    means = result.agg(
+        F.avg(error).alias("mean_abs_error"),
+        F.avg(F.abs("prediction_error_pct")).alias("mean_abs_error_pct"),
+        F.avg(F.when(F.col(LABEL) != 0, 1 - error / F.col(LABEL))).alias("avg_accuracy")).first()
+    return _summary(result, model, figs).select(
+        "*", *[F.lit(value).cast("double").alias(name) for name, value in means.asDict().items()])
+
+
 def ltv_compact_job(spark: SparkSession, root: str) -> DataFrame:
     """Fit and compare the six compact models against the formula target,
     score every row with the best, and write predictions, the comparison

@@ -84,12 +84,14 @@ def dataset_tag(root: str) -> str:
     return f"{name}-{digest}"
 
 
-def input_fingerprint(spark: SparkSession, root: str, tables: list[str]) -> str:
-    """Short digest of the input files' sizes and modification times, so a
-    stored stage result is reused only for unchanged inputs."""
+def input_fingerprint(spark: SparkSession, root: str, tables: list[str],
+                      settings: str = "") -> str:
+    """Short digest of the settings and of the input files' sizes and
+    modification times, so a stored stage result is reused only for the same
+    settings and unchanged inputs."""
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
-    parts = []
+    parts = [settings]
     for name in tables:
         path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(conf)
