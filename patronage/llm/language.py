@@ -137,6 +137,11 @@ def identify(docs: DataFrame, network: Network | None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def has_letter(text="text"):
+    """Whether a text has a letter of any script."""
+    return F.col(text).rlike(r"\p{L}")
+
+
 def held_out(doc_id="doc_id"):
     """A fixed quarter of the documents, which training never sees."""
     return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
