@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.llm.storage import stored
 from patronage.llm.textbytes import blocks
 
 WIDTHS, FILTERS, LENGTH = (2, 3, 4), 16, 256
 SAMPLE = 3000       # labelled documents that training reads at most
+CALIBRATION = 100   # rightly named documents that a lowest score needs
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -137,6 +139,17 @@ def identify(docs: DataFrame, network: Network | None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def lowest_score(labelled: DataFrame, network: Network, sample: int = SAMPLE) -> float:
+    """Lowest score of the rightly named ones among at most ``sample`` rows of
+    ``labelled(doc_id, text, lang)``, which training must not have seen.  Under
+    ``CALIBRATION`` such rows say too little about clean texts: the result is 0."""
+    rows = stored(labelled.select("doc_id", "text", "lang").filter("lang IS NOT NULL AND length(text) > 0")
+                  .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    right = identify(rows, network).join(rows.select("doc_id", "lang"), "doc_id").filter("lang_pred = lang")
+    n, low = right.agg(F.count("*"), F.min("score")).first()
+    return low if n >= CALIBRATION else 0.0
+
+
 def has_letter(text="text"):
     """Whether a text has a letter of any script."""
     return F.col(text).rlike(r"\p{L}")
