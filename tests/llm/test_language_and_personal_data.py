@@ -45,8 +45,17 @@ def test_redaction(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 AS found")
     got = {r.doc_id: r.redacted for r in pii.find(docs).collect()}
     assert [got[i] for i in range(6)] == ["mail [EMAIL] now", None, "", texts[3], "call [PHONE] or [IP]", texts[5]]
-    assert pii.fit(docs) is None
+    assert [r.redacted for r in pii.find(docs, pii.fit(docs)).orderBy("doc_id").collect()] == [got[i] for i in range(6)]
     stored = spark.read.parquet(os.path.join(data_root("sf0.01"), "documents.parquet"))
     exact = pii.find(stored, pii.fit(stored)).join(stored, "doc_id").select("text", "found").limit(300).collect()
     for r in exact:
         assert sorted((s.start, s.end, s.kind) for s in r.found if s.exact) == searched(r.text)
+
+
+def test_added_spans_without_enough_to_learn_from(spark):
+    # Made-up addresses; the second table has good spans only, the third failed ones only.
+    odd = "write to jane [at] example.com today"
+    for texts in ([odd], [odd] + [f"mail u{i}@example.com" for i in range(60)], [odd] + [f"{i} 4111111111111112" for i in range(60)]):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        got = pii.find(docs, pii.fit(docs)).filter("doc_id = 0").first().redacted
+        assert got == "write to [EMAIL] today"
