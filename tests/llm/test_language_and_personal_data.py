@@ -59,3 +59,13 @@ def test_added_spans_without_enough_to_learn_from(spark):
         docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
         got = pii.find(docs, pii.fit(docs)).filter("doc_id = 0").first().redacted
         assert got == "write to [EMAIL] today"
+
+
+def test_candidates_reach_the_trees(spark):
+    # Made-up addresses and numbers.
+    for text, span, kind in [("jane at example dot com", "jane at example dot com", "email"), ("x 5551234567", "5551234567", "phone"),
+                             ("555 1234567", "555 1234567", "phone"), ("4111.1111.1111.1111", "4111.1111.1111.1111", "card"),
+                             ("at 10[.]0[.]0[.]1", "10[.]0[.]0[.]1", "ip"), ("12 555 1234567", "555 1234567", "phone")]:
+        assert (span, kind) in {(text[s:e], k) for s, e, k, _ in pii.candidates(text)}
+    docs = spark.createDataFrame([(1, "reach me: jane at example dot com. Thanks"), (2, "we met at noon. Then we left")], "doc_id long, text string")
+    assert [r.redacted for r in pii.find(docs, pii.fit(docs)).orderBy("doc_id").collect()] == ["reach me: [EMAIL]. Thanks", "we met at noon. Then we left"]
