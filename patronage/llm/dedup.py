@@ -10,7 +10,9 @@ super-k-mer), which is handled as one piece instead of window by window:
 2. Runs that repeat as a whole need no closer look.
 3. Where different runs share a minimiser, one copy of each travels as a packed
    string to the minimiser's bucket.  There the windows are sorted, and equal
-   neighbours are repeats.
+   neighbours are repeats.  The windows of a bucket with very many runs, as
+   around a passage with ever new neighbours, are dealt out by their own
+   digests instead, so no task holds the bucket.
 4. The marks, one bit for each window of a run, go back to the documents.
 """
 
@@ -23,12 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.storage import stored
+from patronage.llm.storage import small_side, stored
 from patronage.llm.textbytes import Words, between, blocks, running
 
 WINDOW = 35
 GROUP = 8                     # words of a minimiser
 RUN = WINDOW - GROUP + 1      # most windows of a run, so its marks fit a long
+LARGE = 5000                  # different runs that one task holds for a bucket at most
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -82,15 +85,30 @@ def _pack(batches):
             names=["bucket", "body", "packed"])
 
 
+def _digests(packed: str) -> list[bytes]:
+    """A digest of each window of a run."""
+    words = packed.split(" ")
+    return [hashlib.blake2b("\0".join(words[i:i + WINDOW]).encode(), digest_size=16).digest()
+            for i in range(len(words) - WINDOW + 1)]
+
+
+def _windows(batches):
+    """One row for each window of the packed runs."""
+    for batch in batches:
+        found = [_digests(p) for p in batch.column(2).to_pylist()]
+        run = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(run), batch.column(1).take(run), pa.array([i for f in found for i in range(len(f))], pa.int32()),
+             pa.array([d for f in found for d in f], pa.binary())], names=["bucket", "body", "at", "digest"])
+
+
 def _count(batches):
     """Marks the repeated windows of each bucket's runs; a bucket's rows are
     next to each other."""
     def marked(rows):
         windows = []
         for at, packed in enumerate(rows["packed"]):
-            words = packed.split(" ")
-            windows += [(hashlib.blake2b("\0".join(words[i:i + WINDOW]).encode(), digest_size=16).digest(), at, i)
-                        for i in range(len(words) - WINDOW + 1)]
+            windows += [(digest, at, i) for i, digest in enumerate(_digests(packed))]
         windows.sort()
         marks = [0] * len(rows["body"])
         for (x, a, i), (y, b, j) in zip(windows, windows[1:]):
@@ -139,6 +157,21 @@ def _strip(batches):
             names=["doc_id", "n_words", "n_removed", "kept"])
 
 
+def _packed(docs: DataFrame, bodies: DataFrame) -> DataFrame:
+    """``(bucket, body, packed)``: the words of each body, from one document."""
+    wanted = (bodies.groupBy(F.col("one.doc_id").alias("doc_id"))
+              .agg(F.collect_list(F.struct("bucket", "body", "one.first", "one.windows")).alias("runs")))
+    return docs.join(wanted, "doc_id").select("text", "runs").mapInArrow(_pack, "bucket long, body long, packed string")
+
+
+def _count_large(packed: DataFrame) -> DataFrame:
+    """Marks as ``_count`` makes them, for buckets of any size."""
+    windows = stored(packed.mapInArrow(_windows, "bucket long, body long, at int, digest binary"))
+    repeated = stored(windows.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest"))
+    return (windows.join(small_side(repeated), "digest").groupBy("bucket", "body")
+            .agg(F.expr("bit_or(shiftleft(1L, at))").alias("marks")))
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """``(doc_id, first, marks)``: bit i of marks says that the window of
     document ``doc_id`` at word ``first + i`` starts somewhere else as well."""
@@ -147,12 +180,11 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "windows")).alias("one"))
     shared = bodies.groupBy("bucket").agg(F.count("*").alias("bodies"), F.sum("copies").alias("runs"))
     bodies = stored(bodies.join(shared.filter("runs > 1"), "bucket"))
-    wanted = (bodies.filter("bodies > 1").groupBy(F.col("one.doc_id").alias("doc_id"))
-              .agg(F.collect_list(F.struct("bucket", "body", "one.first", "one.windows")).alias("runs")))
-    packed = docs.join(wanted, "doc_id").select("text", "runs").mapInArrow(
-        _pack, "bucket long, body long, packed string")
-    counted = (packed.repartition("bucket").sortWithinPartitions("bucket")
-               .mapInArrow(_count, "bucket long, body long, marks long"))
+    counted = (_packed(docs, bodies.filter(f"bodies BETWEEN 2 AND {LARGE}")).repartition("bucket")
+               .sortWithinPartitions("bucket").mapInArrow(_count, "bucket long, body long, marks long"))
+    large = bodies.filter(f"bodies > {LARGE}")
+    if not large.isEmpty():
+        counted = counted.unionByName(_count_large(_packed(docs, large)))
     whole = F.expr("shiftleft(1L, one.windows) - 1")
     marks = bodies.select("bucket", "body", "copies", whole.alias("whole")).join(
         counted, ["bucket", "body"], "left").select(

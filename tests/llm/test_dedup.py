@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from patronage.llm import dedup
 from patronage.llm.dedup import remove_repeats
 
 
@@ -34,3 +35,25 @@ def test_equals_a_count_of_all_windows(spark):
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeats(docs).collect()}
     assert got == expected(texts)
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_no_task_holds_a_large_bucket(spark, monkeypatch):
+    rng = random.Random(7)
+    some = lambda n: [rng.choice("abcd") + str(rng.randrange(4000)) for _ in range(n)]
+    shared = some(50)
+    texts = {i: " ".join(some(40) + shared + some(40)) for i in range(300)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    monkeypatch.setattr(dedup, "LARGE", 100)
+    count, check = dedup._count, dedup.LARGE
+
+    def bounded(batches):
+        held = {}
+        for marked in count(batches):
+            for bucket in marked.column(0).to_pylist():
+                held[bucket] = held.get(bucket, 0) + 1
+            assert max(held.values()) <= check
+            yield marked
+
+    monkeypatch.setattr(dedup, "_count", bounded)
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeats(docs).collect()}
+    assert got == expected(texts)
