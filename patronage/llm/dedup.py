@@ -36,8 +36,15 @@ _PLACE = np.uint64((1 << 24) - 1)
 
 
 def _minimisers(words: Words) -> np.ndarray:
-    """Per window, the smallest word group's hash (upper 40 bits) and place."""
-    sums, n = running(words.hashes), len(words.hashes) - GROUP + 1
+    """Per window, the smallest word group's hash (upper 40 bits) and place.
+    Places have 24 bits, so they count anew from each stretch of a longer text."""
+    n = len(words.hashes) - WINDOW + 1
+    step = int(_PLACE) - WINDOW
+    return np.concatenate([_lowest(words.hashes[i:min(i + step, n) + WINDOW - 1]) for i in range(0, n, step)])
+
+
+def _lowest(hashes: np.ndarray) -> np.ndarray:
+    sums, n = running(hashes), len(hashes) - GROUP + 1
     at = np.arange(n, dtype=np.uint64)
     low = (between(sums, np.arange(n), np.arange(GROUP, n + GROUP)) & ~_PLACE) | at
     reach = 1

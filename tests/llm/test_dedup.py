@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from patronage.llm import dedup
@@ -57,3 +59,12 @@ def test_no_task_holds_a_large_bucket(spark, monkeypatch):
     monkeypatch.setattr(dedup, "_count", bounded)
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeats(docs).collect()}
     assert got == expected(texts)
+
+
+def test_equal_windows_share_a_bucket_in_very_long_texts():
+    hashes = np.random.default_rng(3).integers(1, 1 << 63, (1 << 24) + 3000, dtype=np.uint64)
+    hashes[-1000:] = hashes[:1000]
+    low = dedup._minimisers(SimpleNamespace(hashes=hashes))
+    assert len(low) == len(hashes) - dedup.WINDOW + 1
+    n = 1000 - dedup.WINDOW + 1
+    assert (low[:n] >> np.uint64(24) == low[-n:] >> np.uint64(24)).all()
