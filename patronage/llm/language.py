@@ -13,14 +13,16 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.llm.storage import stored
 from patronage.llm.textbytes import blocks
 
 WIDTHS, FILTERS, LENGTH = (2, 3, 4), 16, 256
-SAMPLE = 3000       # labelled documents that training reads at most
+PER_LANGUAGE = 750  # labelled documents of each language that training reads at most
+PER_TEXT = 4        # windows of each that it uses
+SAMPLE = 3000       # labelled documents that set the lowest score at most
 CALIBRATION = 100   # rightly named documents that a lowest score needs
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -102,22 +104,38 @@ class Network:
         return total / np.bincount(text, minlength=len(total))[:, None]
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE, per_text: int = 4) -> Network | None:
-    """Trains on at most ``sample`` rows of ``labelled(doc_id, text, lang)``,
-    taken in the order of a hash of doc_id.  None without any usable row."""
-    rows = (labelled.select("doc_id", "text", "lang").filter("lang IS NOT NULL AND length(text) > 0")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text", "lang").collect())
+def _cut(batches):
+    """Some windows of each text, drawn by its id."""
+    for batch in batches:
+        names, cut = [], []
+        for doc_id, text, lang in zip(*(c.to_pylist() for c in batch.columns)):
+            data = np.frombuffer(text.encode(), np.uint8)
+            found, _ = windows(data, np.array([0, len(data)]))
+            pick = np.random.default_rng(abs(doc_id)).permutation(len(found))[:PER_TEXT]
+            names.append(lang)
+            cut.append(found[pick].tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(cut, pa.binary())],
+                                         names=["doc_id", "lang", "windows"])
+
+
+def fit(labelled: DataFrame, sample: int = PER_LANGUAGE) -> Network | None:
+    """Trains on at most ``sample`` rows of each language in ``labelled(doc_id,
+    text, lang)``, taken in the order of a hash of doc_id, so rare languages are
+    learned too.  Only the windows used leave Spark.  None without any usable row."""
+    usable = labelled.select("doc_id", "text", "lang").filter("lang IS NOT NULL AND length(text) > 0")
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = (usable.select("doc_id", "lang").withColumn("n", F.row_number().over(order))
+              .filter(F.col("n") <= sample).select("doc_id", "lang").distinct())
+    rows = (usable.join(F.broadcast(chosen), ["doc_id", "lang"]).select("doc_id", "text", "lang")
+            .mapInArrow(_cut, "doc_id long, lang string, windows binary").collect())
     if not rows:
         return None
+    rows.sort(key=lambda r: (r.lang, r.doc_id, r.windows))
     languages = sorted({r.lang for r in rows})
-    rng, x, y = np.random.default_rng(0), [], []
-    for r in rows:
-        data = np.frombuffer(r.text.encode(), np.uint8)
-        found, _ = windows(data, np.array([0, len(data)]))
-        x.append(found[rng.permutation(len(found))[:per_text]])
-        y += [languages.index(r.lang)] * len(x[-1])
+    number = {lang: i for i, lang in enumerate(languages)}
+    x = [np.frombuffer(r.windows, np.uint8).reshape(-1, LENGTH) for r in rows]
     network = Network(languages)
-    network.train(np.concatenate(x), np.array(y))
+    network.train(np.concatenate(x), np.repeat([number[r.lang] for r in rows], [len(w) for w in x]))
     return network
 
 

@@ -69,3 +69,13 @@ def test_candidates_reach_the_trees(spark):
         assert (span, kind) in {(text[s:e], k) for s, e, k, _ in pii.candidates(text)}
     docs = spark.createDataFrame([(1, "reach me: jane at example dot com. Thanks"), (2, "we met at noon. Then we left")], "doc_id long, text string")
     assert [r.redacted for r in pii.find(docs, pii.fit(docs)).orderBy("doc_id").collect()] == ["reach me: [EMAIL]. Thanks", "we met at noon. Then we left"]
+
+
+def test_a_rare_language_is_learned(spark):
+    rng = random.Random(8)
+    # Made-up words; one in 4,000 labelled texts is of the rare language.
+    text = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(30))
+    rows = [(i, text("abcdefg"), "common") for i in range(20000)] + [(20000 + i, text("qvwxyzk"), "rare") for i in range(5)]
+    network = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    new = spark.createDataFrame([(i, text("qvwxyzk")) for i in range(20)], "doc_id long, text string")
+    assert {r.lang_pred for r in language.identify(new, network).collect()} == {"rare"}
