@@ -13,11 +13,12 @@ from patronage.session import checkpoint_dir
 BROADCAST_ROWS = 1_000_000
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, *folders: str) -> DataFrame:
     """Writes ``df`` as Parquet in the session's checkpoint folder and reads it
-    back: a fixed copy with pruned reads that survives lost executors."""
+    back: a fixed copy with pruned reads that survives lost executors.  Columns
+    named in ``folders`` divide it, so that a filter on them reads a part."""
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
