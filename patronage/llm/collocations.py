@@ -19,25 +19,26 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from patronage.llm.storage import stored
-from patronage.llm.textbytes import mix
+from patronage.llm.textbytes import Words, blocks, mix
 
 SHARDS = 3
 MOST_SLOTS = 1 << 26          # bytes of the filter
-BLOCK_WORDS = 1 << 19         # words that a task counts at once, or one text
+BLOCK_BYTES = 1 << 20         # bytes of text that a task counts at once, or one text
+LONG_WORD = 256               # bytes; longer words are hashed one by one
 BITMAP = 1 << 15              # bits of one of Spark's bitmaps
 _COUNTS = "lang string, phrase string, size int, start int, n long"
 # Upper case to lower case, the ends of a piece to \n, and the tab to a space.
-_CLEAN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
+_CLEAN = np.frombuffer(bytes.maketrans(
+    b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" "), np.uint8)
 
 
-def _word_hash(lang: str, word: bytes) -> int:
-    return int.from_bytes(hashlib.blake2b(word, digest_size=8, key=lang.encode()[:64]).digest(), "little")
+def _digest(value: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(value, digest_size=8).digest(), "little")
 
 
 def _longer(hashes: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -50,93 +51,77 @@ def _slots(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes & mask, (hashes >> np.uint64(32)) & mask
 
 
-class _Numbers(dict):
-    """Numbers words in the order in which they come, with one list for all
-    languages."""
-
-    def __init__(self, lang: str, words: list, hashes: list):
-        self.lang, self.words, self.hashes = lang, words, hashes
-
-    def __missing__(self, word):
-        self[word] = number = len(self.words)
-        self.words.append(word)
-        self.hashes.append(_word_hash(self.lang, word))
-        return number
-
-
-class _Block:
-    """Texts whose phrases are counted together."""
-
-    def __init__(self):
-        self.words, self.hashes, self.numbers = [], [], {}
-        self.flat, self.pieces = [], [0]
-
-    def add(self, lang: str, text: str):
-        if lang not in self.numbers:
-            self.numbers[lang] = _Numbers(lang, self.words, self.hashes)
-        number = self.numbers[lang].__getitem__
-        for piece in text.encode().translate(_CLEAN).split(b"\n"):
-            self.flat.extend(map(number, piece.split()))
-            self.pieces.append(len(self.flat))
-
-    def counts(self, step: int, cycle: int, longest: int, slots: np.ndarray):
-        """The phrases that are counted in this step."""
-        flat = np.array(self.flat, np.int64)
-        texts, hashes = pa.array(self.words, pa.binary()), np.array(self.hashes, np.uint64)
-        langs = np.zeros(len(self.words), np.int64)
-        for i, number in enumerate(self.numbers.values()):
-            langs[list(number.values())] = i
-        names = pa.array(self.numbers)
-
-        def rows(at, size, start, n):
-            words = [texts.take(pa.array(flat[at + i])) for i in range(size)]
-            phrase = pc.binary_join_element_wise(*words, b" ") if size else pa.array([b""] * len(at), pa.binary())
-            return pa.RecordBatch.from_arrays(
-                [names.take(pa.array(langs[flat[at]])), phrase.cast(pa.string()), pa.array(np.full(len(at), size, np.int32)),
-                 pa.array(start.astype(np.int32)), pa.array(n.astype(np.int64))], names=["lang", "phrase", "size", "start", "n"])
-
-        if step < cycle:  # all words of a language, as the phrase without words
-            of, at, n = np.unique(langs[flat], return_index=True, return_counts=True)
-            yield rows(at, 0, np.zeros(len(of)), n)
-        # Where phrases begin, their numbers, and one place, hash and first step of each.
-        ends = np.repeat(self.pieces[1:], np.diff(self.pieces))
-        begin, phrase = np.arange(len(flat)), flat
-        first, n = np.unique(phrase, return_index=True, return_counts=True)[1:]
-        start = np.zeros(len(n), np.int64)
-        for size in range(1, longest + 1):
-            counted = (start <= step) & (step < start + cycle)
-            if counted.any():
-                yield rows(begin[first[counted]], size, start[counted], n[counted])
-            if size == longest:
-                return
-            one, two = _slots(hashes, len(slots))
-            known = np.where((slots[one] > 0) & (slots[two] > 0), np.maximum(slots[one], slots[two]), 0)
-            since = np.zeros(len(flat) + 1, np.int64)
-            since[begin] = known[phrase]
-            number = np.zeros(len(flat) + 1, np.int64)
-            number[begin] = phrase
-            keep = (begin + size < ends[begin]) & (since[begin] > 0) & (since[begin + 1] > 0)
-            begin = begin[keep]
-            if not len(begin):
-                return
-            pairs = number[begin] * len(n) + number[begin + 1]
-            _, first, phrase, n = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
-            at = begin[first]
-            start = np.maximum(since[at], since[at + 1])
-            hashes = _longer(hashes[number[at]], np.array(self.hashes, np.uint64)[flat[at + size]])
+def _spans(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all spans behind each other, and their bounds."""
+    bounds = np.concatenate(([0], np.cumsum(last - first)))
+    return data[np.repeat(first - bounds[:-1], last - first) + np.arange(bounds[-1])], bounds
+
+
+class _Words:
+    """Words of consecutive texts: their hashes by language, their pieces and rows."""
+
+    def __init__(self, langs: pa.Array, data: np.ndarray, bounds: np.ndarray):
+        data = _CLEAN[data]
+        words = Words(data, bounds)
+        self.of, self.row = words.of, np.repeat(np.arange(len(bounds) - 1), np.diff(words.of))
+        # Both terms only grow, so they are equal where the row and the piece are.
+        self.piece = np.cumsum(data == 10)[words.first] + self.row if len(data) else self.row
+        for i in np.flatnonzero(words.last - words.first > LONG_WORD):
+            words.hashes[i] = _digest(data[words.first[i]:words.last[i]].tobytes())
+        own = langs.dictionary_encode()
+        lang = np.array([_digest(x.encode()) for x in own.dictionary.to_pylist()], np.uint64)
+        self.hashes = mix(words.hashes + lang[own.indices.to_numpy()[self.row]])
+        # Each word with one space after it, so that a phrase is one span.
+        self.joined, self.at = _spans(np.append(data, np.uint8(32)), words.first, words.last + 1)
+        self.joined[self.at[1:] - 1] = 32
+
+    def phrases(self, begin: np.ndarray, size: int) -> pa.Array:
+        text, bounds = _spans(self.joined, self.at[begin], self.at[begin + size] - 1)
+        return pa.Array.from_buffers(pa.large_string(), len(begin), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(text)])
+
+
+def _block_counts(langs: pa.Array, words: _Words, step: int, cycle: int, longest: int, slots: np.ndarray):
+    """The phrases of a block that are counted in this step."""
+    def rows(langs, phrases, size, start, n):
+        return pa.RecordBatch.from_arrays(
+            [langs, phrases.cast(pa.string()), pa.array(np.full(len(n), size, np.int32)),
+             pa.array(start.astype(np.int32)), pa.array(n.astype(np.int64))], names=["lang", "phrase", "size", "start", "n"])
+
+    total = len(words.hashes)
+    if step < cycle:  # all words of a language, as the phrase without words
+        own = langs.dictionary_encode()
+        n = np.bincount(own.indices.to_numpy()[words.row], minlength=len(own.dictionary))
+        yield rows(own.dictionary, pa.array([""] * len(n)), 0, np.zeros(len(n)), n)
+    # Where phrases begin, their hashes, and the steps from which they are counted.
+    begin, hashes, start = np.arange(total), words.hashes, np.zeros(total, np.int64)
+    for size in range(1, longest + 1):
+        now = np.flatnonzero((start <= step) & (step < start + cycle))
+        if len(now):
+            _, first, n = np.unique(hashes[now], return_index=True, return_counts=True)
+            first = now[first]
+            yield rows(langs.take(pa.array(words.row[begin[first]])), words.phrases(begin[first], size), size, start[first], n)
+        if size == longest:
+            return
+        one, two = _slots(hashes, len(slots))
+        known = np.where((slots[one] > 0) & (slots[two] > 0), np.maximum(slots[one], slots[two]), 0)
+        since = np.zeros(total + 1, np.int64)
+        # A full filter may know a phrase before that phrase is found itself.
+        since[begin] = np.where(known > 0, np.maximum(known, start), 0)
+        keep = (since[begin] > 0) & (since[begin + 1] > 0) & (begin + size < total)
+        keep[keep] = words.piece[begin[keep] + size] == words.piece[begin[keep]]
+        begin = begin[keep]
+        if not len(begin):
+            return
+        hashes = _longer(hashes[keep], words.hashes[begin + size])
+        start = np.maximum(since[begin], since[begin + 1])
 
 
 def _count(step: int, cycle: int, longest: int, slots):
     def run(batches):
-        block = _Block()
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                block.add(lang, text.as_py())
-                if len(block.flat) >= BLOCK_WORDS:
-                    yield from block.counts(step, cycle, longest, slots.value)
-                    block = _Block()
-        if block.flat:
-            yield from block.counts(step, cycle, longest, slots.value)
+            for row, data, bounds in blocks(batch.column(1), BLOCK_BYTES):
+                langs = batch.column(0).slice(row, len(bounds) - 1)
+                yield from _block_counts(langs, _Words(langs, data, bounds), step, cycle, longest, slots.value)
     return run
 
 
@@ -144,14 +129,14 @@ def _places(size: int):
     """The slots of phrases, from 1."""
     def run(batches):
         for batch in batches:
-            hashes = []
-            for lang, phrase in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                first, *others = (np.array([_word_hash(lang, w)], np.uint64) for w in phrase.encode().split(b" "))
-                for word in others:
-                    first = _longer(first, word)
-                hashes.append(first)
-            if hashes:
-                places = np.concatenate(_slots(np.concatenate(hashes), size)).astype(np.int64) + 1
+            for row, data, bounds in blocks(batch.column(1), BLOCK_BYTES):
+                words = _Words(batch.column(0).slice(row, len(bounds) - 1), data, bounds)
+                first, sizes = words.of[:-1], np.diff(words.of)
+                hashes = words.hashes[first]
+                for i in range(1, sizes.max()):
+                    more = sizes > i
+                    hashes[more] = _longer(hashes[more], words.hashes[first[more] + i])
+                places = np.concatenate(_slots(hashes, size)).astype(np.int64) + 1
                 yield pa.RecordBatch.from_arrays([pa.array(places)], names=["place"])
     return run
 
@@ -164,7 +149,7 @@ def _mark(slots: np.ndarray, phrases: DataFrame, step: int) -> bool:
     new = False
     for row in bitmaps.toLocalIterator():  # a bit for each slot at most
         part = slots[(row["bucket"] - 1) * BITMAP:row["bucket"] * BITMAP]
-        free = (np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little") > 0) & (part == 0)
+        free = (np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")[:len(part)] > 0) & (part == 0)
         part[free] = step
         new |= bool(free.any())
     return new

@@ -4,8 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from patronage.llm import collocations as module
 from patronage.llm.collocations import collocations, cut_score, frequent_phrases
 
 
@@ -58,17 +61,29 @@ def test_equals_plain_counts(spark):
     assert collocations(docs.limit(0)).count() == 0
 
 
-def test_counts_are_exact_where_the_filter_is_full(spark):
+def test_counts_are_exact_where_the_filter_is_full(spark, monkeypatch):
+    monkeypatch.setattr(module, "MOST_SLOTS", 1 << 10)
     rng = random.Random(9)
     rows = [("en", " ".join(f"{rng.choice('abc')}{min(rng.randrange(3000), rng.randrange(3000), rng.randrange(3000))}"
-                             for _ in range(900)))
-            for _ in range(120)]
+                             for _ in range(300)))
+            for _ in range(60)] + [("en", f"{w} " * 7) for w in ("x", "y", "z") for _ in range(3)]
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(4)
-    got = {tuple(r.phrase.split()): r.n for r in frequent_phrases(docs, 3, 3).collect()}
-    assert got == {p: n for p, n in plain_counts(rows, 3)["en"].items() if n >= 3}
+    got = {tuple(r.phrase.split()): r.n for r in frequent_phrases(docs, 12, 5).collect()}
+    assert got == {p: n for p, n in plain_counts(rows, 5)["en"].items() if n >= 12}
 
 
 def test_scores_beyond_64_bits(spark):
     a, n, left, right = 7_000_000_000, 900_000_000_000_000, 70_000_000_001, 90_000_000_007
     row = spark.range(1).select(*[F.lit(x).cast("long").alias(c) for c, x in zip("anlr", (a, n, left, right))])
     assert row.select(cut_score(F.col("a"), F.col("n"), F.col("l"), F.col("r"))).first()[0] == 1000 * a * n // (left * right)
+
+
+def test_phrases_known_too_early_start_with_their_parts():
+    """In a filter where all but one word are marked at step 2 by others."""
+    langs, data = pa.array(["en"]), np.frombuffer(b"x x x x", np.uint8)
+    words = module._Words(langs, data, np.array([0, len(data)]))
+    slots = np.full(1 << 12, 2, np.uint8)
+    slots[[int(s[0]) for s in module._slots(words.hashes, len(slots))]] = 5
+    start = {size: {r["start"] for b in module._block_counts(langs, words, 5, 3, 4, slots) for r in b.to_pylist() if r["size"] == size}
+             for size in (2, 3, 4)}
+    assert start == {2: {5}, 3: {5}, 4: {5}}
