@@ -15,8 +15,6 @@ and their exact counts drop them in the end.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,12 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from patronage.llm.storage import stored
-from patronage.llm.textbytes import Words, blocks, mix
+from patronage.llm.textbytes import Words, blocks, digest, mix
 
 SHARDS = 3
 MOST_SLOTS = 1 << 26          # bytes of the filter
 BLOCK_BYTES = 1 << 20         # bytes of text that a task counts at once, or one text
-LONG_WORD = 256               # bytes; longer words are hashed one by one
 BITMAP = 1 << 15              # bits of one of Spark's bitmaps
 _COUNTS = "lang string, phrase string, size int, start int, n long"
 # Upper case to lower case, the ends of a piece to \n, and the tab to a space.
@@ -37,10 +34,6 @@ _CLEAN = np.frombuffer(bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" "), np.uint8)
 
 
-def _digest(value: bytes) -> int:
-    return int.from_bytes(hashlib.blake2b(value, digest_size=8).digest(), "little")
-
-
 def _longer(hashes: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Hashes of phrases with one more word."""
     return mix(hashes * np.uint64(0x9E3779B97F4A7C15) + word)
@@ -66,10 +59,8 @@ class _Words:
         self.of, self.row = words.of, np.repeat(np.arange(len(bounds) - 1), np.diff(words.of))
         # Both terms only grow, so they are equal where the row and the piece are.
         self.piece = np.cumsum(data == 10)[words.first] + self.row if len(data) else self.row
-        for i in np.flatnonzero(words.last - words.first > LONG_WORD):
-            words.hashes[i] = _digest(data[words.first[i]:words.last[i]].tobytes())
         own = langs.dictionary_encode()
-        lang = np.array([_digest(x.encode()) for x in own.dictionary.to_pylist()], np.uint64)
+        lang = np.array([digest(x.encode()) for x in own.dictionary.to_pylist()], np.uint64)
         self.hashes = mix(words.hashes + lang[own.indices.to_numpy()[self.row]])
         # Each word with one space after it, so that a phrase is one span.
         self.joined, self.at = _spans(np.append(data, np.uint8(32)), words.first, words.last + 1)

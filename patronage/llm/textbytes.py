@@ -7,10 +7,13 @@ Words are runs of bytes other than the space and the control characters 9-13.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 18  # numpy needs dozens of 8-byte arrays of this length
+LONG = 256              # bytes; longer words could share a sum by design
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -44,6 +47,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def digest(value: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(value, digest_size=8).digest(), "little")
+
+
 def running(values: np.ndarray) -> np.ndarray:
     """Sums from which ``between`` hashes any stretch of ``values``."""
     sums = np.zeros(len(values) + 1, np.uint64)
@@ -70,6 +77,9 @@ class Words:
         self.last = np.flatnonzero(inside & ~after) + 1
         self.of = np.searchsorted(self.first, bounds)
         self.hashes = between(running((_LOWER if lower else _BYTE)[data]), self.first, self.last)
+        for i in np.flatnonzero(self.last - self.first > LONG):
+            word = data[self.first[i]:self.last[i]].tobytes()
+            self.hashes[i] = digest(word.lower() if lower else word)
 
 
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES):
