@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.llm.textbytes import between, blocks, running
+from patronage.llm.textbytes import LONG, between, blocks, digest, running
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -126,7 +126,10 @@ class PieceEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
         first = piece_starts(points, kinds, bounds)
         last = np.append(first[1:], len(points))
-        hashes = between(running(points + np.uint64(1)), first, last) | np.uint64(1)
+        hashes = between(running(points + np.uint64(1)), first, last)
+        for i in np.flatnonzero(last - first > LONG):
+            hashes[i] = digest(points[first[i]:last[i]].tobytes())
+        hashes |= np.uint64(1)
         if self.pieces > CACHED_PIECES:
             self.clear()
         found = self._find(hashes)
@@ -155,7 +158,7 @@ class ChunkEncoder(PieceEncoder):
 
     def __init__(self, path: str):
         super().__init__(path)
-        self.chunks: dict[tuple[int, int], np.ndarray] = {}  # by hash and length
+        self.chunks: dict[bytes, np.ndarray] = {}  # by digest
         self.kept = 0
 
     def encode(self, points, kinds, bounds):
@@ -180,7 +183,8 @@ class ChunkEncoder(PieceEncoder):
         first, last = marks[:-1], marks[1:]
         joins = np.zeros(n + 1, bool)
         joins[sure[np.maximum(after - 1, 0)]] = True
-        keys = list(zip(between(sums, first, last).tolist(), (last - first).tolist()))
+        text = points.astype(np.uint32)
+        keys = [hashlib.blake2b(text[a:b], digest_size=16).digest() for a, b in zip(first.tolist(), last.tolist())]
         is_join = joins[first].tolist()
         fresh, new = [], set()
         for i, key in enumerate(keys):
@@ -263,23 +267,24 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, tokens binary")
 
 
-def token_digests(tokens: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Count and digest of each row's tokens and of the text they decode to."""
+def token_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Count and digest of the tokens of every row of ``docs(doc_id, text)``, and
+    a digest of the text they decode to.  Tokens are digested where they are
+    made, so they do not travel."""
     path = vocabulary or default_vocabulary()
 
     def run(batches):
         sha = lambda x: hashlib.sha256(x).hexdigest()
         for batch in batches:
-            ids = [x.as_buffer() for x in batch.column(1)]
-            texts = [decoder(path)(np.frombuffer(x, "<u4")).decode(errors="replace").encode() for x in ids]
+            rows = [(len(t), sha(t.astype("<u4")), sha(decoder(path)(t).decode(errors="replace").encode()))
+                    for _, t in encoded(batch.column(1), ChunkEncoder, path)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([x.size // 4 for x in ids], pa.int64()),
-                 pa.array([sha(x) for x in ids]), pa.array([sha(x) for x in texts])],
+                [batch.column(0), *(pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.string(), pa.string())))],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-    return tokens.select("doc_id", "tokens").mapInArrow(
+    return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token digests of every document."""
-    return token_digests(encode_texts(spark.read.parquet(f"{sf_dir}/documents.parquet")))
+    return token_digests(spark.read.parquet(f"{sf_dir}/documents.parquet"))

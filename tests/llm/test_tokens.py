@@ -37,9 +37,21 @@ def test_digests(spark):
     library = Tokenizer.from_file(tokens.default_vocabulary())
     docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string").selectExpr("*", "1 AS tokens")
     sha = lambda b: hashlib.sha256(b).hexdigest()
-    got = {r.doc_id: r for r in tokens.token_digests(tokens.encode_texts(docs)).collect()}
+    got = {r.doc_id: r for r in tokens.token_digests(docs).collect()}
     for i, text in enumerate(ODD):
         ids = library.encode(text or "", add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)
         assert tuple(got[i]) == (i, len(ids), sha(np.array(ids, "<u4").tobytes()), sha(decoded.encode()))
-    assert tokens.token_digests(tokens.encode_texts(docs.limit(0))).count() == 0
+    whole = {r.doc_id: bytes(r.tokens) for r in tokens.encode_texts(docs).collect()}
+    assert {i: sha(ids) for i, ids in whole.items()} == {i: r.ids_sha256 for i, r in got.items()}
+    assert tokens.token_digests(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("kind", [tokens.PieceEncoder, tokens.ChunkEncoder])
+def test_long_words_with_equal_sums(kind):
+    """Words of a and b in Thue-Morse order: sums of powers cannot tell them apart."""
+    order = [bin(i).count("1") % 2 for i in range(2048)]
+    texts = ["".join("ab"[x] for x in order), "".join("ba"[x] for x in order)]
+    library = Tokenizer.from_file(tokens.default_vocabulary())
+    found = [ids.tolist() for _, ids in tokens.encoded(pa.array(texts), kind, tokens.default_vocabulary())]
+    assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
