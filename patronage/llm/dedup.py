@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.llm.documents import one_row_per_id
 from patronage.llm.storage import small_side, stored
 from patronage.llm.textbytes import Words, between, blocks, running
 
@@ -86,10 +87,10 @@ def _pack(batches):
             words = text.as_py().encode().split()
             for r in runs.as_py():
                 out.append((r["bucket"], r["body"], b" ".join(
-                    words[r["first"]:r["first"] + r["windows"] + WINDOW - 1]).decode()))
+                    words[r["first"]:r["first"] + r["windows"] + WINDOW - 1]).decode(), r["large"]))
         yield pa.RecordBatch.from_arrays(
-            [pa.array([o[i] for o in out], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.string()))],
-            names=["bucket", "body", "packed"])
+            [pa.array([o[i] for o in out], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.string(), pa.bool_()))],
+            names=["bucket", "body", "packed", "large"])
 
 
 def _digests(packed: str) -> list[bytes]:
@@ -165,10 +166,12 @@ def _strip(batches):
 
 
 def _packed(docs: DataFrame, bodies: DataFrame) -> DataFrame:
-    """``(bucket, body, packed)``: the words of each body, from one document."""
+    """``(bucket, body, packed, large)``: the words of each body, from one
+    document, and whether its bucket is large.  All texts move only once."""
     wanted = (bodies.groupBy(F.col("one.doc_id").alias("doc_id"))
-              .agg(F.collect_list(F.struct("bucket", "body", "one.first", "one.windows")).alias("runs")))
-    return docs.join(wanted, "doc_id").select("text", "runs").mapInArrow(_pack, "bucket long, body long, packed string")
+              .agg(F.collect_list(F.struct("bucket", "body", "one.first", "one.windows", (F.col("bodies") > LARGE).alias("large"))).alias("runs")))
+    return stored(docs.join(wanted, "doc_id").select("text", "runs").mapInArrow(
+        _pack, "bucket long, body long, packed string, large boolean"), "large")
 
 
 def _count_large(packed: DataFrame) -> DataFrame:
@@ -187,28 +190,30 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "windows")).alias("one"))
     shared = bodies.groupBy("bucket").agg(F.count("*").alias("bodies"), F.sum("copies").alias("runs"))
     bodies = stored(bodies.join(shared.filter("runs > 1"), "bucket"))
-    counted = (_packed(docs, bodies.filter(f"bodies BETWEEN 2 AND {LARGE}")).repartition("bucket")
+    packed = _packed(docs, bodies.filter("bodies > 1"))
+    counted = (packed.filter("NOT large").select("bucket", "body", "packed").repartition("bucket")
                .sortWithinPartitions("bucket").mapInArrow(_count, "bucket long, body long, marks long"))
-    large = bodies.filter(f"bodies > {LARGE}")
+    large = packed.filter("large").select("bucket", "body", "packed")
     if not large.isEmpty():
-        counted = counted.unionByName(_count_large(_packed(docs, large)))
+        counted = counted.unionByName(_count_large(large))
     whole = F.expr("shiftleft(1L, one.windows) - 1")
     marks = bodies.select("bucket", "body", "copies", whole.alias("whole")).join(
         counted, ["bucket", "body"], "left").select(
         "bucket", "body", F.when(F.col("copies") > 1, F.col("whole")).otherwise(F.col("marks")).alias("marks"))
-    return runs.join(marks.filter("marks != 0"), ["bucket", "body"]).select("doc_id", "first", "marks")
+    # From a written table, Spark can split the runs of a text with very many copies.
+    return runs.join(stored(marks.filter("marks != 0")), ["bucket", "body"]).select("doc_id", "first", "marks")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Removes repeated passages from ``docs(doc_id, text)``; doc_id is unique
-    and not null.
+    """Removes repeated passages from ``docs(doc_id, text)``.
 
     Every word covered by a 35-word window whose words also start elsewhere, in
     the same document or another, goes from all its places.  Returns ``doc_id,
     n_words, n_removed, kept`` with the remaining words joined by one space.  A
-    null text has no words; texts under 35 words stay whole.
+    null text has no words; texts under 35 words stay whole.  Repeated rows are
+    one document, and a text with a null id gets a negative one.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id IS NOT NULL")
+    docs = one_row_per_id(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     marks = repeated_runs(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "marks")).alias("runs"))
     return docs.join(marks, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
         _strip, "doc_id long, n_words long, n_removed long, kept string")

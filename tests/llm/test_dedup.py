@@ -37,6 +37,10 @@ def test_equals_a_count_of_all_windows(spark):
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeats(docs).collect()}
     assert got == expected(texts)
     assert remove_repeats(docs.limit(0)).count() == 0
+    # Repeated rows are one document, and a text without an id stays.
+    own = " ".join(some(50))
+    odd = spark.createDataFrame([(1, own), (1, own), (None, "x"), (None, "x")], "doc_id long, text string")
+    assert sorted((r.n_removed, r.kept) for r in remove_repeats(odd).collect()) == [(0, own), (0, "x")]
 
 
 def test_no_task_holds_a_large_bucket(spark, monkeypatch):
