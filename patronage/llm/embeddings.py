@@ -66,15 +66,25 @@ class Shard:
         best = np.lexsort((rows, -scores))[:k]
         return self.ids[rows[best]], scores[best]
 
+    def search_exactly(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """As ``search``, for values whose sums may pass 64 bits: postings say
+        nothing useful about them, so every row is scored with Python's numbers."""
+        rows = np.flatnonzero(self.ids != own)
+        scores = self.vectors[rows].astype(object) @ query.astype(object)
+        best = sorted(range(len(rows)), key=lambda i: (-scores[i], i))[:k]
+        return self.ids[rows[best]], np.array([min(max(scores[i], -2 ** 63), 2 ** 63 - 1) for i in best], np.int64)
+
 
 def _search(k):
     def run(batches):
         for batch in batches:
             for ids, vectors, own, queries in zip(*(batch.column(i) for i in range(4))):
                 shard = Shard(_matrix(ids.as_py()), _matrix(vectors.as_py()))
+                largest = float(np.abs(shard.vectors.astype(float)).max()) * shard.vectors.shape[1]
                 out = {"query_id": [], "vec_id": [], "score": []}
                 for q, query in zip(own.as_py(), _matrix(queries.as_py())):
-                    found, scores = shard.search(q, query, k)
+                    fits = largest * np.abs(query.astype(float)).max() < 2 ** 62
+                    found, scores = (shard.search if fits else shard.search_exactly)(q, query, k)
                     out["query_id"] += [q] * len(found)
                     out["vec_id"] += found.tolist()
                     out["score"] += scores.tolist()
@@ -94,11 +104,16 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     """The ``k`` rows of ``vectors(id, vector)`` with the highest inner product
     for each row of ``queries(id, vector)``, but for the row of the same id.
 
-    Vectors are integer arrays of one length.  Returns ``query_id, rank,
+    Vectors are arrays of whole numbers.  Rows with a null id, an empty vector or
+    another length than most vectors take no part.  Scores beyond 64 bits are
+    given as the nearest number of 64 bits.  Returns ``query_id, rank,
     vec_id, score``; ties go to the smaller id, and a table with fewer rows
     gives them all.  Of rows that repeat an id, the smallest vector counts.
     """
-    single = lambda t: t.groupBy("id").agg(F.min("vector").alias("vector"))
+    vectors, queries = (t.filter("id IS NOT NULL AND size(vector) > 0") for t in (vectors, queries))
+    lengths = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    alike = F.size("vector") == (lengths["length"] if lengths else 0)
+    single = lambda t: t.filter(alike).groupBy("id").agg(F.min("vector").alias("vector"))
     shards = _packed(single(vectors), SHARD_ROWS, "ids", "vectors")
     blocks = _packed(single(queries), BLOCK_ROWS, "own", "queries")
     n = blocks.count()
@@ -118,7 +133,7 @@ def quantised(rows: DataFrame, scale: int = 256) -> DataFrame:
     good = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     return (rows.filter(F.col("embedding").isNotNull() & F.forall("embedding", good))
             .select(F.col("vec_id").alias("id"), F.transform(
-                "embedding", lambda x: F.floor(x.cast("double") * scale).cast("int")).alias("vector")))
+                "embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector")))
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from patronage.llm import embeddings
@@ -25,6 +26,13 @@ def test_equals_all_inner_products(spark, monkeypatch):
     for q, found in got.items():
         scores = sorted((-sum(int(a * b) for a, b in zip(rows[q], v)), i) for i, v in rows.items() if i != q)
         assert sorted(found) == [(r + 1, i, -s) for r, (s, i) in enumerate(scores[:5])]
+    # Rows without an id, of another length, and with sums beyond 64 bits.
+    wide = spark.createDataFrame([(None, [1.0]), (1, []), (2, [1.0, 1.0]), (3, [1e18, 5.0]), (4, [-1e18, 5.0]), (5, [3.0, 2.0]), (6, [9.0])],
+                                 "vec_id long, embedding array<float>")
+    wide = embeddings.quantised(wide, 1)
+    found = embeddings.top_inner_products(wide, wide.filter("id = 3"), 5).orderBy("rank").collect()
+    near = int(np.float32(1e18))
+    assert [(r.vec_id, r.score) for r in found] == [(5, 3 * near + 10), (2, near + 5), (4, -2 ** 63)]
     few = vectors.filter("id < 3")
     assert embeddings.top_inner_products(few, few, 5).count() == 6
     assert embeddings.top_inner_products(few.limit(0), few.limit(0), 5).count() == 0
