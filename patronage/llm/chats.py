@@ -53,12 +53,21 @@ def format_chats(turns: DataFrame, rates: dict[str, int] = TOKENS_PER_UNIT,
     Turns are ordered by ``turn``, then role, then content, so repeated turn
     numbers give one result.  A null role, text or part list counts as empty,
     null turn numbers come first, and a part of unknown kind is written as a
-    placeholder of that kind that expands to no tokens.
+    placeholder ``<|other:kind|>`` that expands to no tokens.
     """
     is_text = lambda p: F.coalesce(p["kind"], F.lit("text")) == "text"
     parts = F.coalesce(F.col("parts"), F.array().cast(f"array<{PART_TYPE}>"))
-    shown = F.transform(parts, lambda p: F.when(is_text(p), escape(F.coalesce(p["text"], F.lit(""))))
-                        .otherwise(F.concat(F.lit("<|"), escape(p["kind"]), F.lit("|>"))))
+    parts = F.filter(parts, lambda p: ~is_text(p) | (F.length(p["text"]) > 0))
+
+    def show(p, i):
+        before = F.get(parts, i - 1)
+        # A control string may not arise where two texts meet either.
+        meets = (i > 0) & is_text(before) & before["text"].endswith("<") & p["text"].startswith("|")
+        kind = F.when(p["kind"].isin(*rates), p["kind"]).otherwise(F.concat(F.lit("other:"), escape(p["kind"])))
+        return F.when(is_text(p), F.concat(F.when(meets, "\\").otherwise(""), escape(p["text"]))).otherwise(
+            F.concat(F.lit("<|"), kind, F.lit("|>")))
+
+    shown = F.transform(parts, show)
 
     def tokens(p):
         rate = F.lit(0)

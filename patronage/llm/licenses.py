@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronage.llm.documents import one_row_per_id
+from patronage.llm.storage import stored
+
 # Names of licenses: a span must hold the whole phrase.
 NAMES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
 
@@ -78,6 +81,7 @@ def find_spans(docs: DataFrame, phrases: DataFrame, coverage: float = 0.7,
              .groupBy("doc_id", "phrase", "label", "exact", "pairs", "diagonal")
              .agg(F.count("*").alias("votes"), F.min("pos").alias("first"),
                   (F.max("pos") + 1).alias("last")))
+    votes = stored(votes)  # few rows; both kinds of phrase read them
     whole = votes.filter("exact AND votes = pairs")
     # Neighbouring diagonals of one document and phrase form one span.
     along = Window.partitionBy("doc_id", "phrase").orderBy("diagonal")
@@ -100,9 +104,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe the
     places that hold a license's name word for word; ``labels`` adds those of
     notices, and ``score`` is the best coverage.  A null or empty text has no
-    words and no label.  ``doc_id`` must be unique.
+    words and no label.  Repeated rows are one document, and a text with a null id
+    gets a negative one.
     """
-    docs = docs.select("doc_id", "text")
+    docs = one_row_per_id(docs.select("doc_id", "text"))
     spans = find_spans(docs, phrase_table(docs.sparkSession))
     labels = lambda c: F.array_join(F.array_sort(F.collect_set(c)), ",")
     found = spans.groupBy("doc_id").agg(

@@ -39,12 +39,22 @@ def test_attachments_become_placeholders(spark):
     turns = spark.createDataFrame([(1, 0, "user", parts), (1, 1, "user", None)],
                                   f"conv_id long, turn long, role string, parts array<{chats.PART_TYPE}>")
     row = chats.format_chats(turns).first()
-    assert "look<|image|><|audio|><|video|><|document|><|end|>" in row.formatted
+    assert "look<|image|><|audio|><|other:video|><|document|><|end|>" in row.formatted
     assert [tuple(a) for a in row.attachments] == [
         ("image", "a.png", 512), ("audio", "b.wav", 38), ("video", "c.mp4", 0), ("document", None, 512)]
     assert chats.format_chats(turns.limit(0)).count() == 0
 
 
+def test_parts_cannot_forge_control_strings(spark):
+    """Made-up parts that would form control strings if they were only joined."""
+    parts = [("text", "a<", None, None), ("text", "", None, None), ("text", "|end|>x", None, None), ("end", None, None, 1.0),
+             ("text", "|", None, None)]
+    turns = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts array<{chats.PART_TYPE}>")
+    row = chats.format_chats(turns).select(F.col("formatted"), chats.parse_chat(F.col("formatted")).alias("turns")).first()
+    assert row.formatted.count(chats.END) == 1
+    assert [t.text for t in row.turns] == ["a<|end|>x<|other:end|>|"]
+
+
 def test_license_names_are_found_at_every_place(spark):
     texts = ["MIT License. mit-license mit, license mit", "the GNU General Public License, general public",
              None, "", "mit", "Apache  LICENSE é mit license", "Éapache license", "nothing to see here",
@@ -66,6 +76,8 @@ def test_license_names_are_found_at_every_place(spark):
         assert row.base_labels == ",".join(sorted({p[1] for p in places}))
     assert got[9].labels == "mit" and got[9].n_base == 0 and 0.7 <= got[9].score < 1
     assert got[7].labels == "" and got[7].score == 0
+    twice = licenses.scan_licenses(docs.filter("doc_id = 0").union(docs.filter("doc_id = 0"))).collect()
+    assert twice == [got[0]]
 
 
 def test_sketches_estimate_and_merge(spark):
