@@ -9,10 +9,9 @@ labelled texts and then applied to every window of every text.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +22,9 @@ WIDTHS, FILTERS, LENGTH = (2, 3, 4), 16, 256
 PER_LANGUAGE = 750  # labelled documents of each language that training reads at most
 PER_TEXT = 4        # windows of each that it uses
 SAMPLE = 3000       # labelled documents that set the lowest score at most
-CALIBRATION = 100   # rightly named documents that a lowest score needs
+CALIBRATION = 100   # this many rightly named documents halve the pull of the lowest score to 0
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def windows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,13 +158,14 @@ def identify(docs: DataFrame, network: Network | None) -> DataFrame:
 
 def lowest_score(labelled: DataFrame, network: Network, sample: int = SAMPLE) -> float:
     """Lowest score of the rightly named ones among at most ``sample`` rows of
-    ``labelled(doc_id, text, lang)``, which training must not have seen.  Under
-    ``CALIBRATION`` such rows say too little about clean texts: the result is 0."""
+    ``labelled(doc_id, text, lang)``, which training must not have seen.  The
+    fewer they are, the less they say about clean texts, and the nearer to 0 the
+    result is drawn."""
     rows = stored(labelled.select("doc_id", "text", "lang").filter("lang IS NOT NULL AND length(text) > 0")
                   .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     right = identify(rows, network).join(rows.select("doc_id", "lang"), "doc_id").filter("lang_pred = lang")
     n, low = right.agg(F.count("*"), F.min("score")).first()
-    return low if n >= CALIBRATION else 0.0
+    return (low or 0.0) * n / (n + CALIBRATION)
 
 
 def has_letter(text="text"):

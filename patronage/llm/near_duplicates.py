@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronage.llm.documents import one_row_per_id
 from patronage.llm.storage import small_side, stored
 from patronage.llm.textbytes import Words, blocks, mix, shingle_sets
 
@@ -265,14 +266,15 @@ def link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Groups of ``docs(doc_id, text)``, with ``doc_id`` unique and not null.
+    """Groups of ``docs(doc_id, text)``, where repeated rows are one
+    document and a text with a null id gets a negative one.
 
     Returns ``doc_id, n_shingles, component_id, kept``: documents whose shingle
     sets share at least 75 % of their union are linked, the component is named
     after its smallest doc_id, and that document is kept.  A text without words
     (or null) has no shingles and is linked with nothing.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = one_row_per_id(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     sketches = stored(docs.mapInArrow(
         _sketch, "doc_id long, n_shingles long, set_key binary, registers binary"))
     full = sketches.filter("set_key IS NOT NULL")
