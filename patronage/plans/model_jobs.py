@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronage.operators.clustering import (assemble, choose_k, cluster_centres,
-                                            k_sweep, kmeans_best_of, label_points)
+                                            k_sweep, label_points)
 from patronage.operators.features import impute_mean, impute_zero, standardize
 from patronage.operators.models import (COMPACT_CANDIDATES, LABEL, STANDARD_CANDIDATES,
                                         Candidate, compare)
@@ -58,7 +58,7 @@ def _write_clusters(clusters: DataFrame, path: str) -> None:
     write_layout(clusters, path, partition_by=["cluster"], cluster_by=["customer_id"])
 
 
-def _read_clusters(spark: SparkSession, path: str) -> DataFrame:
+def read_clusters(spark: SparkSession, path: str) -> DataFrame:
     """The clusters table in its column order (the folder column comes last
     on read) with the cluster id as an integer."""
     t = spark.read.parquet(path)
@@ -118,7 +118,7 @@ def cluster_standard_job(spark: SparkSession, root: str) -> DataFrame:
     the sweep, and return the clusters table."""
     out = _stage_dir(spark, root, "standard")
     x, scores, feats, points, sweep, fits, k = standard_sweep(spark, root)
-    labels = label_points(points, fits[k].model, "customer_id", "monetary")
+    labels = label_points(points, fits[k], "customer_id", "monetary")
     clusters = checkpointed(labels.join(
         scores.select("customer_id", "recency", "frequency", "monetary", "rfm_score"), "customer_id")
         .select("customer_id", "cluster", "recency", "frequency", "monetary", "rfm_score"))
@@ -129,7 +129,7 @@ def cluster_standard_job(spark: SparkSession, root: str) -> DataFrame:
     centres.write.mode("overwrite").parquet(f"{out}/cluster_centers")
     cluster_profile(clusters, scores, feats).write.mode("overwrite").parquet(f"{out}/cluster_profile")
     _sweep_frame(spark, sweep, k).write.mode("overwrite").parquet(f"{out}/k_sweep")
-    return _read_clusters(spark, f"{out}/customer_clusters")
+    return read_clusters(spark, f"{out}/customer_clusters")
 
 
 def standard_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -137,13 +137,14 @@ def standard_clusters(spark: SparkSession, root: str) -> DataFrame:
     when it has not run yet."""
     path = f"{_stage_dir(spark, root, 'standard')}/customer_clusters"
     if stage_exists(spark, path):
-        return _read_clusters(spark, path)
+        return read_clusters(spark, path)
     return cluster_standard_job(spark, root)
 
 
 # ------------------------------------------------------------------ compact clustering
 
-def _compact_frame(spark: SparkSession, root: str) -> DataFrame:
+def compact_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Scored retail customers with their demographics, gaps filled by means."""
     scores = retail_scores(spark, root)
     members = read_table(spark, root, "retail_members").select(
         F.col("CustomerID").alias("customer_id"), F.col("Age").alias("age"),
@@ -153,37 +154,41 @@ def _compact_frame(spark: SparkSession, root: str) -> DataFrame:
     return checkpointed(impute_mean(x, COMPACT_CLUSTER_FEATURES))
 
 
-def cluster_compact_job(spark: SparkSession, root: str) -> DataFrame:
-    """Cluster retail customers: sweep k = 2..10 on unscaled features, pick
-    k by the hybrid rule, fit the final model on standardised features;
-    writes clusters, centres, statistics and the sweep."""
-    out = _stage_dir(spark, root, "compact")
-    x = _compact_frame(spark, root)
+def cluster_compactly(spark: SparkSession, x: DataFrame, features: list[str], out: str) -> DataFrame:
+    """Cluster scored customers: sweep k = 2..10 on unscaled features, pick k
+    by the hybrid rule, fit the final model on standardised features; writes
+    clusters, centres, statistics and the sweep to ``out``."""
     keep = ["customer_id", "recency", "frequency", "monetary", "rfm_score"]
-    raw_points = assemble(x, COMPACT_CLUSTER_FEATURES, keep)
+    raw_points = assemble(x, features, keep)
     sweep, _ = k_sweep(raw_points, COMPACT_KS)
     raw_points.unpersist()
     k = choose_k(sweep, "hybrid")
-    z = standardize(x, COMPACT_CLUSTER_FEATURES, prefix="z_")
-    points = assemble(z, [f"z_{c}" for c in COMPACT_CLUSTER_FEATURES], keep)
-    best = kmeans_best_of(points, k)
-    labels = label_points(points, best.model, "customer_id", "monetary")
-    points.unpersist()
+    z = standardize(x, features, prefix="z_")
+    points = assemble(z, [f"z_{c}" for c in features], keep)
+    _, fits = k_sweep(points, [k])
+    labels = label_points(points, fits[k], "customer_id", "monetary")
     clusters = checkpointed(labels.join(x.select(*keep), "customer_id")
                             .select("customer_id", "cluster", F.col("recency").cast("int"),
                                     F.col("frequency").cast("long"), "monetary", "rfm_score"))
+    points.unpersist()
     _write_clusters(clusters, f"{out}/customer_clusters")
     cluster_centres(clusters.select("customer_id", "cluster").join(x, "customer_id"),
-                    COMPACT_CLUSTER_FEATURES).write.mode("overwrite").parquet(f"{out}/cluster_centers")
+                    features).write.mode("overwrite").parquet(f"{out}/cluster_centers")
     segment_statistics_of(clusters, by="cluster").write.mode("overwrite").parquet(f"{out}/cluster_statistics")
     _sweep_frame(spark, sweep, k).write.mode("overwrite").parquet(f"{out}/k_sweep")
-    return _read_clusters(spark, f"{out}/customer_clusters")
+    return read_clusters(spark, f"{out}/customer_clusters")
+
+
+def cluster_compact_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster retail customers on purchases and demographics."""
+    return cluster_compactly(spark, compact_frame(spark, root), COMPACT_CLUSTER_FEATURES,
+                             _stage_dir(spark, root, "compact"))
 
 
 def compact_clusters(spark: SparkSession, root: str) -> DataFrame:
     path = f"{_stage_dir(spark, root, 'compact')}/customer_clusters"
     if stage_exists(spark, path):
-        return _read_clusters(spark, path)
+        return read_clusters(spark, path)
     return cluster_compact_job(spark, root)
 
 
@@ -206,17 +211,14 @@ def standard_model_rows(spark: SparkSession, root: str) -> DataFrame:
     return assemble(checkpointed(x), STANDARD_LTV_FEATURES, keep)
 
 
-def compact_model_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the compact value models: compact-scored retail customers,
-    the formula target, eight mean-filled features, split flags, vector."""
-    x = _compact_frame(spark, root)
-    clusters = compact_clusters(spark, root).select("customer_id", "cluster")
-    x = formula_target(x.join(clusters, "customer_id", "left"))
-    x = impute_mean(x, COMPACT_LTV_FEATURES)
+def compact_model_rows(x: DataFrame, clusters: DataFrame, features: list[str]) -> DataFrame:
+    """Rows of the compact value models: scored customers, the formula target,
+    mean-filled features, split flags, vector."""
+    x = formula_target(x.join(clusters.select("customer_id", "cluster"), "customer_id", "left"))
+    x = impute_mean(x, features)
     x = x.join(split_rows(x.select("customer_id")), "customer_id")
-    keep = ["customer_id", "segment", "rfm_score", LABEL, "is_test", "fold", *COMPACT_LTV_FEATURES]
-    keep = list(dict.fromkeys(keep))
-    return assemble(checkpointed(x), COMPACT_LTV_FEATURES, keep)
+    keep = ["customer_id", "segment", "rfm_score", LABEL, "is_test", "fold", *features]
+    return assemble(checkpointed(x), features, list(dict.fromkeys(keep)))
 
 
 def _fit_one(spark, root, candidate: Candidate) -> DataFrame:
@@ -242,7 +244,7 @@ def _comparison_frame(spark, table) -> DataFrame:
     schema = ("model string, r2 double, rmse double, mae double, cv_r2_mean double, "
               "cv_r2_std double, is_best boolean")
     return spark.createDataFrame([(t["model"], t["r2"], t["rmse"], t["mae"], t["cv_r2_mean"],
-                                   t["cv_r2_std"], t["is_best"]) for t in table], schema)
+                                   t["cv_r2_std"], t["is_best"]) for t in table], schema).coalesce(1)
 
 
 def _importance_frame(spark, model) -> DataFrame:
@@ -323,13 +325,12 @@ def standard_summary(result: DataFrame, model: str, figs: dict) -> DataFrame:
         "*", *[F.lit(value).cast("double").alias(name) for name, value in means.asDict().items()])
 
 
-def ltv_compact_job(spark: SparkSession, root: str) -> DataFrame:
+def value_compactly(spark: SparkSession, x: DataFrame, clusters: DataFrame, features: list[str], out: str) -> DataFrame:
     """Fit and compare the six compact models against the formula target,
-    score every row with the best, and write predictions, the comparison
-    and a JSON run summary."""
-    out = _stage_dir(spark, root, "compact")
-    rows = compact_model_rows(spark, root)
-    table, models = compare(rows, COMPACT_CANDIDATES, COMPACT_LTV_FEATURES)
+    score every row with the best, and write predictions, the comparison,
+    importances and a JSON run summary to ``out``."""
+    rows = compact_model_rows(x, clusters, features)
+    table, models = compare(rows, COMPACT_CANDIDATES, features)
     best_name = next(t["model"] for t in table if t["is_best"])
     predicted = models[best_name].predict(rows)
     a, p = F.col(LABEL), F.col("prediction")
@@ -340,6 +341,7 @@ def ltv_compact_job(spark: SparkSession, root: str) -> DataFrame:
     rows.unpersist()
     result.write.mode("overwrite").parquet(f"{out}/ltv_predictions")
     _comparison_frame(spark, table).write.mode("overwrite").parquet(f"{out}/model_comparison")
+    _importance_frame(spark, models[best_name]).write.mode("overwrite").parquet(f"{out}/feature_importance")
     summary = _summary(result, best_name, next(t for t in table if t["is_best"])).withColumn(
         "avg_accuracy", result.select(F.avg("ltv_accuracy")).scalar())
     # One row, one file; NULL figures stay in the record.
@@ -347,6 +349,12 @@ def ltv_compact_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/ltv_predictions")
 
 
+def ltv_compact_job(spark: SparkSession, root: str) -> DataFrame:
+    """Value models of retail customers."""
+    return value_compactly(spark, compact_frame(spark, root), compact_clusters(spark, root),
+                           COMPACT_LTV_FEATURES, _stage_dir(spark, root, "compact"))
+
+
 def run_customer_value_profile(spark: SparkSession, root: str, profile: str = "standard") -> DataFrame:
     """Run scoring, clustering and value prediction for one dataset under a
     named profile; returns one row per written result table with its rows."""
