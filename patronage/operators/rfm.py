@@ -57,9 +57,10 @@ def rfm_metrics(purchases: DataFrame, as_of=None, days: str = "elapsed",
                 F.count(F.lit(1)).alias("frequency"),
                 F.sum(amount).alias("_sum"),
                 F.count(amount).alias("_n_amount")))
+    # One row per customer is kept, so the purchases are read only once,
+    # however many scores and reports follow.
+    agg = checkpointed(agg)
     if as_of is None:
-        # One row per customer is kept, so the purchases are read only once.
-        agg = checkpointed(agg)
         as_of_col = latest_date(agg, "last_purchase_date")
     elif isinstance(as_of, Column):
         as_of_col = as_of

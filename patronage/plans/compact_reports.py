@@ -28,7 +28,7 @@ def score_compact(transactions: DataFrame) -> DataFrame:
     """Compact scores of canonical transactions (as_of = their latest date;
     rows without a customer are then left out)."""
     metrics = rfm_metrics(transactions, days="elapsed", empty_monetary="zero")
-    metrics = checkpointed(metrics.withColumn("monetary", F.col("monetary").cast("double")))
+    metrics = metrics.withColumn("monetary", F.col("monetary").cast("double"))
     scored = score_auto(metrics)
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")
     return (scored.withColumn("rfm_score", total.cast("int"))

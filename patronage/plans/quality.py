@@ -97,13 +97,13 @@ def load_customer_tables(spark: SparkSession, root: str, out: str | None = None,
               .when(F.col("_known").isNull(), "orphan_customer"))
     staged = current.withColumn("reason", reason).select(*raw_log.columns, "reason")
     staged.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/_staged")
-    stage = spark.read.parquet(f"{out}/_staged")
+    stage = spark.read.schema(staged.schema).parquet(f"{out}/_staged")  # it may have no files
     (stage.filter(F.col("reason").isNull()).select(*raw_log.columns)
      .write.mode("overwrite").parquet(f"{out}/purchases"))
     (stage.filter(F.col("reason").isNotNull()).select(*raw_log.columns, "reason")
      .write.mode("overwrite").parquet(f"{out}/purchase_quarantine"))
-    purchases_t = spark.read.parquet(f"{out}/purchases")
-    quarantine_t = spark.read.parquet(f"{out}/purchase_quarantine")
+    purchases_t = spark.read.schema(raw_log.schema).parquet(f"{out}/purchases")
+    quarantine_t = spark.read.schema(staged.schema).parquet(f"{out}/purchase_quarantine")
 
     def count_of(df):
         return df.select(F.count(F.lit(1))).scalar()

@@ -34,8 +34,7 @@ def score_standard(purchase_rows: DataFrame, as_of=None, strict: bool = True) ->
     """Standard scoring of current purchase rows (null customers included;
     they set as_of and are then left out).  ``strict`` fails on repeated
     quintile edges."""
-    metrics = checkpointed(rfm_metrics(purchase_rows, as_of=as_of, days="elapsed",
-                                       empty_monetary="zero"))
+    metrics = rfm_metrics(purchase_rows, as_of=as_of, days="elapsed", empty_monetary="zero")
     scored = add_composites(score_quantile(metrics, strict=strict))
     return (scored.withColumn("segment", rule_segment())
             .withColumn("segment_priority", rule_priority())
@@ -52,8 +51,8 @@ def score_sql_dialect(purchase_rows: DataFrame, keep: DataFrame | None = None) -
     restricts the tiled customers while as_of still comes from all rows."""
     metrics = rfm_metrics(purchase_rows, days="calendar", empty_monetary="null")
     if keep is not None:
-        metrics = metrics.join(keep, "customer_id", "left_semi")
-    scored = add_composites(score_ntile(checkpointed(metrics)), weighted_places=2)
+        metrics = checkpointed(metrics.join(keep, "customer_id", "left_semi"))
+    scored = add_composites(score_ntile(metrics), weighted_places=2)
     return scored.withColumn("segment", rule_segment()).select(*NTILE_COLUMNS)
 
 
