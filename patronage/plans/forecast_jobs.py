@@ -85,9 +85,9 @@ def ltv_backtest_job(spark: SparkSession, root: str) -> DataFrame:
     rows = purchases(spark, root)
     backtest_spend(rows, rows.select(F.max("transaction_date")).first()[0]).write.mode("overwrite").parquet(f"{out}/forecasts")
     found = spark.read.parquet(f"{out}/forecasts")
-    figures = [(name, *(regression_figures(found, "actual_spend", column)[f] for f in ("r2", "rmse", "mae")))
+    spends = found.select(*[F.col(c).cast("double").alias(c) for c in found.columns if c != "customer_id"])
+    figures = [(name, *(regression_figures(spends, "actual_spend", column)[f] for f in ("r2", "rmse", "mae")))
                for name, column in (("model", "predicted_spend"), ("naive", "naive_spend"))]
-    figures = [(name, *(None if v is None else float(v) for v in values)) for name, *values in figures]
     spark.createDataFrame(figures, "forecast string, r2 double, rmse double, mae double").coalesce(1).write.mode(
         "overwrite").parquet(f"{out}/metrics")
     return found

@@ -6,8 +6,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from patronage.plans import forecast_jobs
 from patronage.plans.forecast_jobs import backtest_spend, churn_scores
 from patronage.plans.recommendations import recommendations, similar_products
+from patronage.session import dataset_tag, output_dir
 
 END = dt.datetime(2024, 12, 31)
 
@@ -57,6 +59,16 @@ def test_churn_probabilities(spark):
     assert {r.churn_probability for r in one} == {0.0}
 
 
+def test_jobs_write_their_quality(spark, sf0001):
+    forecasts = forecast_jobs.ltv_backtest_job(spark, sf0001)
+    out = output_dir(spark, dataset_tag(sf0001))
+    figures = {r.forecast: r for r in spark.read.parquet(f"{out}/ltv_backtest/metrics").collect()}
+    errors = [float(r.actual_spend) - r.predicted_spend for r in forecasts.collect()]
+    assert abs(figures["model"].mae - sum(map(abs, errors)) / len(errors)) < 1e-6 and set(figures) == {"model", "naive"}
+    scores = forecast_jobs.churn_prediction_job(spark, sf0001)
+    assert spark.read.parquet(f"{out}/churn/quality").first().customers == scores.filter("is_test").count()
+
+
 def test_large_baskets_are_paired_in_pieces(spark):
     rng = random.Random(5)
     bought = {(str(c), f"p{rng.randrange(40)}") for c in range(60) for _ in range(rng.randrange(12))} | {("all", f"p{i}") for i in range(39)}

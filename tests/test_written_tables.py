@@ -4,6 +4,7 @@ import pytest
 
 from patronage.plans.compact_reports import adapt_retail_receipts, retail_quarantine_path
 from patronage.plans.model_jobs import standard_summary
+from patronage.plans.quality import load_customer_tables
 from patronage.sources.tables import SCHEMAS
 
 
@@ -26,3 +27,10 @@ def test_summary_of_value_predictions(spark):
     got = standard_summary(result, "forest", {"r2": 0.5, "rmse": 1.0, "mae": 1.5}).first()
     assert (got.customers, got.mean_abs_error, got.mean_abs_error_pct) == (2, 1.5, 20.0)
     assert got.avg_accuracy == pytest.approx(0.8)
+
+
+def test_an_empty_purchase_log_loads(spark, tmp_path):
+    for table in ("shoppers", "purchase_log"):
+        spark.createDataFrame([], SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}.parquet")
+    got = load_customer_tables(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert len(got) == 7 and {r.row_count for r in got} == {0}
