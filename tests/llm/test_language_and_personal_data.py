@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -79,3 +80,19 @@ def test_a_rare_language_is_learned(spark):
     network = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     new = spark.createDataFrame([(i, text("qvwxyzk")) for i in range(20)], "doc_id long, text string")
     assert {r.lang_pred for r in language.identify(new, network).collect()} == {"rare"}
+
+
+def test_long_texts_take_time_in_proportion():
+    """A search that starts anew at each sign of a run would take hours here."""
+    model = pii.fit_examples()
+    lines = "\n".join(f"{i % 200}.1.2.{i % 255} GET" for i in range(20_000))
+    for text, n in (("1" * 300_000, 0), ("a" * 300_000 + "@ ", 0), ("a@" * 50_000, 0), (lines, 20_000)):
+        begin = time.process_time()
+        assert len(pii.all_spans([text], model)[0]) == n
+        assert time.process_time() - begin < 30
+
+
+def test_a_whole_host_is_redacted():
+    text = "write to jane [at] mail.one.two.three.four.example.com today"  # made up
+    start = text.index("jane")
+    assert (start, text.index(" today"), "email", False) in pii.candidates(text)
