@@ -99,3 +99,15 @@ def test_sketches_estimate_and_merge(spark):
         fingerprints.merge(fingerprints.sketch(F.col("a")), fingerprints.sketch(F.col("b"))).alias("m"),
         fingerprints.sketch(F.col("c")).alias("c")).first()
     assert merged.m == merged.c
+
+
+def test_every_document_meets_the_next_one(spark):
+    ids = [5, -3, 17, 40, 41, 8, 100, 99, 2]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    after = dict(zip(sorted(ids, reverse=True), sorted(ids, reverse=True)[1:] + [max(ids)]))
+    for parts in (1, 4):
+        got = {r.doc_id: r.after.text for r in fingerprints.with_next(docs, parts).collect()}
+        assert got == {i: f"text {j}" for i, j in after.items()}
+    one = fingerprints.with_next(docs.limit(1), 4).collect()
+    assert [(r.doc_id, r.after.text) for r in one] == [(5, "text 5")]
+    assert fingerprints.with_next(docs.limit(0), 4).count() == 0
