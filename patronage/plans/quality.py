@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronage.operators.ranking import POS_START, positions
-from patronage.session import dataset_tag, output_dir
+from patronage.session import checkpointed, dataset_tag, output_dir
 from patronage.sources.files import read_input
 from patronage.sources.layout import write_layout
 from patronage.sources.purchases import current_versions, distinct_customers
@@ -26,6 +26,8 @@ PRIMARY_KEYS = {
     "market_order_lines": "concat(order_id, '#', CAST(order_item_id AS STRING))",
 }
 
+BROADCAST_KEYS = 1_000_000  # repeated keys that may be sent to every task
+
 # Order of the dense invoice-line key: every column, NULL first.
 INVOICE_LINE_ORDER = ["InvoiceDate", "Invoice", "StockCode", "Description", "Quantity", "Price",
                       "CustomerID", "Country", "TotalAmount"]
@@ -68,15 +70,22 @@ def missing_values(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Key values that are NULL or repeated, with their row count and the
-    number of distinct full rows among them."""
+    number of distinct full rows among them.
+
+    Keys are counted first, on their column alone; full rows are then read for
+    the repeated ones only, and those of unique keys are never shuffled while
+    the repeated keys are few enough to be sent to every task."""
     frames = []
     for t, key in PRIMARY_KEYS.items():
-        df = read_table(spark, root, t)
-        g = (df.select(F.expr(key).alias("key_value"), F.struct(*df.columns).alias("_row"))
-             .groupBy("key_value")
-             .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("_row").alias("distinct_rows")))
-        frames.append(g.filter(F.col("key_value").isNull() | (F.col("row_count") > 1))
-                      .select(F.lit(t).alias("table_name"), "key_value", "row_count", "distinct_rows"))
+        rows = read_table(spark, root, t).select(F.expr(key).alias("key_value"), F.struct("*").alias("_row"))
+        repeated = checkpointed(rows.groupBy("key_value").agg(F.count(F.lit(1)).alias("row_count"))
+                                .filter(F.col("key_value").isNull() | (F.col("row_count") > 1)))
+        keys = repeated.select(F.col("key_value").alias("_key"), "row_count")
+        if keys.count() <= BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        g = (rows.join(keys, F.col("key_value").eqNullSafe(F.col("_key")))
+             .groupBy("key_value", "row_count").agg(F.count_distinct("_row").alias("distinct_rows")))
+        frames.append(g.select(F.lit(t).alias("table_name"), "key_value", "row_count", "distinct_rows"))
     return _union(frames)
 
 
