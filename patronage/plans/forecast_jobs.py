@@ -22,7 +22,7 @@ from patronage.sources.purchases import purchases
 SPEND_DAYS = 180
 CHURN_DAYS = 90
 MONEY = "decimal(18,2)"
-SPEND_MODEL = Candidate("boosted_spend", "boosted", {"maxIter": 40, "maxDepth": 4, "stepSize": 0.1, "minInstancesPerNode": 5})
+SPEND_MODEL = Candidate("boosted_spend", "boosted", {"trees": 40, "depth": 4, "rate": 0.1, "least": 5})
 SPEND_FEATURES = ["recency", "tenure", "orders", "spend", "mean_order", "recent_orders", "recent_spend", "last_month_spend"]
 
 
