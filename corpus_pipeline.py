@@ -33,9 +33,10 @@ def keep_known_languages(spark, docs, sf_dir):
     network = language.fit(docs.filter(~language.held_out()))
     if network is None:
         return docs.filter(language.has_letter("text"))
-    least = language.lowest_score(docs.filter(language.held_out()), network)
-    found = language.identify(docs, network).filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= least))
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    found = stored(language.identify(docs, network))
+    least = language.lowest_score(docs.filter(language.held_out()), found)
+    clean = found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= least))
+    return docs.join(clean.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def keep_one_of_each_group(spark, docs, sf_dir):

@@ -15,13 +15,11 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronage.llm.storage import stored
 from patronage.llm.textbytes import blocks
 
 WIDTHS, FILTERS, LENGTH = (2, 3, 4), 16, 256
 PER_LANGUAGE = 750  # labelled documents of each language that training reads at most
 PER_TEXT = 4        # windows of each that it uses
-SAMPLE = 3000       # labelled documents that set the lowest score at most
 CALIBRATION = 100   # this many rightly named documents halve the pull of the lowest score to 0
 UNKNOWN = "und"
 _LETTER = regex.compile(r"\p{L}")
@@ -156,15 +154,13 @@ def identify(docs: DataFrame, network: Network | None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
-def lowest_score(labelled: DataFrame, network: Network, sample: int = SAMPLE) -> float:
-    """Lowest score of the rightly named ones among at most ``sample`` rows of
-    ``labelled(doc_id, text, lang)``, which training must not have seen.  The
-    fewer they are, the less they say about clean texts, and the nearer to 0 the
-    result is drawn."""
-    rows = stored(labelled.select("doc_id", "text", "lang").filter("lang IS NOT NULL AND length(text) > 0")
-                  .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    right = identify(rows, network).join(rows.select("doc_id", "lang"), "doc_id").filter("lang_pred = lang")
-    n, low = right.agg(F.count("*"), F.min("score")).first()
+def lowest_score(labelled: DataFrame, found: DataFrame) -> float:
+    """Lowest score of the rightly named ones among all rows of ``labelled(doc_id,
+    text, lang)``, which training must not have seen; ``found`` is what
+    ``identify`` says of them.  The fewer they are, the less they say about clean
+    texts, and the nearer to 0 the result is drawn."""
+    known = labelled.filter("lang IS NOT NULL AND length(text) > 0").select("doc_id", "lang")
+    n, low = found.join(known, "doc_id").filter("lang_pred = lang").agg(F.count("*"), F.min("score")).first()
     return (low or 0.0) * n / (n + CALIBRATION)
 
 

@@ -4,6 +4,7 @@ import os
 import random
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from patronage.llm import language
@@ -96,3 +97,11 @@ def test_a_whole_host_is_redacted():
     text = "write to jane [at] mail.one.two.three.four.example.com today"  # made up
     start = text.index("jane")
     assert (start, text.index(" today"), "email", False) in pii.candidates(text)
+
+
+def test_every_labelled_document_sets_the_lowest_score(spark):
+    """One low score among 5,000 counts, wherever its document lies in any order."""
+    docs = spark.range(5000).selectExpr("id AS doc_id", "'text' AS text", "'en' AS lang")
+    last = docs.orderBy(F.xxhash64("doc_id").desc()).first().doc_id
+    found = docs.select("doc_id", F.lit("en").alias("lang_pred"), F.when(F.col("doc_id") == last, 0.51).otherwise(0.9).alias("score"))
+    assert language.lowest_score(docs, found) == pytest.approx(0.51 * 5000 / (5000 + language.CALIBRATION))
