@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import elapsed_days
-from patronage.operators.clustering import assemble
 from patronage.operators.models import LABEL, Candidate, regression_figures
 from patronage.plans.value_reports import split_rows
 from patronage.session import checkpointed, dataset_tag, output_dir
@@ -71,11 +70,8 @@ def backtest_spend(rows: DataFrame, as_of) -> DataFrame:
     known = people.filter("then.orders > 0").select(F.col("naive_spend").cast("double").alias(LABEL), "then.*")
     if known.isEmpty():
         return people.select(*keep, F.col("naive_spend").cast("double").alias("predicted_spend"))
-    train = assemble(known, SPEND_FEATURES, [LABEL])
-    model = SPEND_MODEL.fit(train, SPEND_FEATURES)
-    train.unpersist()
-    now = VectorAssembler(inputCols=SPEND_FEATURES, outputCol="features").transform(people.select(*keep, "now.*"))
-    return model.predict(now).select(*keep, F.col("prediction").alias("predicted_spend"))
+    model = SPEND_MODEL.fit(known, SPEND_FEATURES)
+    return model.predict(people.select(*keep, "now.*")).select(*keep, F.col("prediction").alias("predicted_spend"))
 
 
 def ltv_backtest_job(spark: SparkSession, root: str) -> DataFrame:
