@@ -37,6 +37,21 @@ def test_all_folds_and_models_share_their_jobs(spark, rows):
     assert sum(fitted["deep"].importances().values()) == pytest.approx(1)
 
 
+def test_boosting_a_small_table_takes_few_jobs(spark, rows):
+    """A hundred rounds of a small table are no hundred passes; its trees are those of the passes."""
+    train, plans = rows.filter("NOT is_test"), [trees.Plan(100, 3, 0.1), trees.Plan(100, 3, 0.1, left_out=2)]
+    spark.sparkContext.setJobGroup("small", "small")
+    try:
+        models, scores = trees.grow(train, COLUMNS, LABEL, plans)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("small"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs < 12 and scores[0] is None and scores[1] > 0.95
+    short = [trees.Plan(8, 3, 0.1)]
+    apart, together = (trees.grow(train, COLUMNS, LABEL, short, small=small)[0][0].prediction(COLUMNS) for small in (100_000, 0))
+    assert train.select(F.max(F.abs(apart - together))).first()[0] < 1e-6
+
+
 def test_a_forest_is_as_good_if_large_nodes_are_split_first(rows):
     train, test = rows.filter("NOT is_test"), rows.filter("is_test")
     for small in (300, 100_000):
