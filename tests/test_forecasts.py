@@ -85,3 +85,20 @@ def test_large_baskets_are_paired_in_pieces(spark):
     for r in recommendations(df, 3).collect():
         assert r.stock_code not in baskets[r.customer_id] and r.score > 0 and r["rank"] <= 3
     assert recommendations(df.limit(0)).count() == 0
+
+
+def test_recommendations_do_not_depend_on_blocks(spark):
+    """Scores are the summed similarities, however customers and products are divided."""
+    rng = random.Random(6)
+    bought = {(str(c), f"p{rng.randrange(30)}") for c in range(50) for _ in range(rng.randrange(9))}
+    df = spark.createDataFrame(sorted(bought), "customer_id string, stock_code string")
+    similar = {(r.stock_code, r.other): r.similarity for r in similar_products(df).collect()}
+    expected = set()
+    for customer in {c for c, _ in bought}:
+        own = {p for c, p in bought if c == customer}
+        scores = {j: round(sum(similar.get((i, j), 0) for i in own), 6) for j in {p for _, p in bought} - own}
+        best = sorted((-s, j) for j, s in scores.items() if s > 0)[:4]
+        expected |= {(customer, i, j, -s) for i, (s, j) in enumerate(best, 1)}
+    for candidates, purchases in ((512, 10_000), (7, 20)):
+        found = recommendations(df, 4, candidates, purchases)
+        assert {tuple(r) for r in found.collect()} == expected
