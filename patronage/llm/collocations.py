@@ -28,6 +28,7 @@ SHARDS = 3
 MOST_SLOTS = 1 << 26          # bytes of the filter
 BLOCK_BYTES = 1 << 20         # bytes of text that a task counts at once, or one text
 BITMAP = 1 << 15              # bits of one of Spark's bitmaps
+TASK_LETTERS = 1 << 22        # letters of all texts for each task that adds up counts
 _COUNTS = "lang string, phrase string, size int, start int, n long"
 # Upper case to lower case, the ends of a piece to \n, and the tab to a space.
 _CLEAN = np.frombuffer(bytes.maketrans(
@@ -132,13 +133,13 @@ def _places(size: int):
     return run
 
 
-def _mark(slots: np.ndarray, phrases: DataFrame, step: int) -> bool:
+def _mark(slots: np.ndarray, phrases: DataFrame, step: int, tasks: int) -> bool:
     """Writes ``step`` to the empty slots of the phrases; true if there were any."""
     bitmaps = (phrases.select("lang", "phrase").mapInArrow(_places(len(slots)), "place long")
                .groupBy(F.bitmap_bucket_number("place").alias("bucket"))
-               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).coalesce(tasks))
     new = False
-    for row in bitmaps.toLocalIterator():  # a bit for each slot at most
+    for row in bitmaps.toLocalIterator(prefetchPartitions=True):  # a bit for each slot at most
         part = slots[(row["bucket"] - 1) * BITMAP:row["bucket"] * BITMAP]
         free = (np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")[:len(part)] > 0) & (part == 0)
         part[free] = step
@@ -155,6 +156,9 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> Dat
                                 (F.monotonically_increasing_id() % SHARDS).cast("int").alias("shard")), "shard")
     letters = shards.agg(F.sum(F.length("text"))).first()[0] or 0
     slots = np.zeros(min(MOST_SLOTS, max(BITMAP, 1 << (letters // 64).bit_length())), np.uint8)
+    # Many steps over few texts would spend their time on starting tasks.
+    tasks = max(spark.sparkContext.defaultParallelism, letters // TASK_LETTERS)
+    shards = shards.coalesce(tasks)
     counts = spark.createDataFrame([], _COUNTS)
     step = newest = 0
     while step < newest + SHARDS:
@@ -163,10 +167,10 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> Dat
                  .mapInArrow(_count(step, SHARDS, longest, shared), _COUNTS))
         running = F.col("start") + SHARDS - 1 > step
         counts = stored(counts.unionByName(found).groupBy("lang", "phrase", "size", "start").agg(F.sum("n").alias("n"))
-                        .filter((F.col("n") >= least) | (F.col("size") == 0) | running))
+                        .filter((F.col("n") >= least) | (F.col("size") == 0) | running).coalesce(tasks))
         step += 1
         parts = counts.filter((F.col("n") >= least) & F.col("size").between(1, longest - 1) & (F.col("start") + SHARDS >= step))
-        if _mark(slots, parts, step):
+        if _mark(slots, parts, step, tasks):
             newest = step
         shared.destroy()
     return counts.drop("start")

@@ -87,3 +87,21 @@ def test_phrases_known_too_early_start_with_their_parts():
     start = {size: {r["start"] for b in module._block_counts(langs, words, 5, 3, 4, slots) for r in b.to_pylist() if r["size"] == size}
              for size in (2, 3, 4)}
     assert start == {2: {5}, 3: {5}, 4: {5}}
+
+
+def test_small_tables_take_few_jobs(spark):
+    """The number of shuffle partitions does not multiply the jobs of each step."""
+    docs = spark.createDataFrame([("en", "one two three four five six. " * 3)] * 40, "lang string, text string")
+    names = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in names}
+    spark.sparkContext.setJobGroup("steps", "steps")
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        assert {r.phrase: r.n for r in frequent_phrases(docs).collect()}["one two three four five"] == 120
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("steps"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert 0 < jobs < 200
