@@ -16,7 +16,7 @@ from patronage.functions.dates import calendar_days, elapsed_days, parse_date_te
 from patronage.functions.rounding import percent_half_even, percent_half_up, ratio_half_up
 from patronage.functions.segments import rule_segment, total_segment
 from patronage.operators.clustering import choose_k
-from patronage.operators.features import impute_mean, standardize
+from patronage.operators.features import behaviour_features, impute_mean, standardize
 from patronage.operators.heavy_hitters import misra_gries
 from patronage.operators.linear import fit_least_squares
 from patronage.operators.ranking import add_ntile, exact_quantiles, positions, POS_START, POS_END
@@ -289,3 +289,12 @@ def test_discrete_silhouette_matches_all_pairs(spark):
         b = min(d[i, lab == k].mean() for k in set(lab) if k != lab[i])
         s.append(0.0 if max(a, b) == 0 else (b - a) / max(a, b))
     assert got == pytest.approx(float(np.mean(s)))
+
+
+def test_distinct_counts_do_not_multiply_the_purchases(spark):
+    rows = spark.createDataFrame(
+        [(1, "a", "cash", 2.0, 1), (1, "b", "cash", 4.0, 2), (1, None, "cash", None, 3), (2, None, None, 1.0, 1), (None, "a", "card", 1.0, 1)],
+        "customer_id long, product_category string, payment_method string, total_amount double, quantity int")
+    found = behaviour_features(rows)
+    assert [tuple(r)[1:3] for r in found.orderBy("customer_id").collect()] == [(2, 1), (0, 0)]
+    assert "Expand" not in found._jdf.queryExecution().toString()
