@@ -4,24 +4,25 @@ Generators with high recall propose spans: anything around an @ or an "at", and
 any run of seven or more digits with separators, or of four short numbers.  Spans of an exact format (an e-mail
 address, an IPv4 address, a card number that passes its check digit, an
 international phone number) always count.  For the others, boosted trees judge
-format and context; they learn from made-up examples and from a bounded sample
-of the table's exact and failed spans, and a threshold calibrated on held-out
-spans selects.
+format and context; they learn from made-up examples and from all exact and
+failed spans of the table, and a threshold calibrated on held-out spans selects.
 """
 
 from __future__ import annotations
 
 import random
 import re
-import zlib
 from bisect import bisect_left
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.operators.trees import Ensemble, Plan, boost, grow
+
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
@@ -46,7 +47,8 @@ HOSTS = 5            # parts of a host after each of which an address may end; t
 WORDS = {"email": ("mail", "contact", "write", "reach"), "phone": ("phone", "tel", "call", "fax", "mobile"),
          "card": ("card", "visa", "credit"), "ip": ("ip", "host", "server", "address")}
 ENDINGS = frozenset("com org net edu gov info io co uk de fr es it nl eu ch at us ca example test".split())
-SAMPLE = 250         # spans of each kind, good and failed, that training takes from a table
+SHARE = 250          # examples that all good, or all failed, spans of a kind in a table count for at most
+TREES = Plan(60, 3, 0.3, left_out=0)
 PRECISION = 0.99     # of the selected spans on held-out ones
 
 
@@ -146,7 +148,7 @@ def features(text: str, start: int, end: int, kind: str) -> list[float]:
     digits = re.sub("[^0-9]", "", span)
     parts = [p for p in re.split("[^0-9]+", span) if p]
     words = re.findall("[A-Za-z0-9]+", span)
-    return [len(span), len(digits), len(parts), max(map(len, parts), default=0), min(map(len, parts), default=0),
+    found = [len(span), len(digits), len(parts), max(map(len, parts), default=0), min(map(len, parts), default=0),
             span.count("."), span.count("-"), span.count(" "), span.count("("), span.startswith("+"),
             "@" in span, luhn(digits) if digits else 0, max((int(p[:9]) for p in parts), default=0),
             any(w in before for w in WORDS[kind]), before[-1:].isalnum(), after[:1].isalnum(), KINDS.index(kind),
@@ -154,44 +156,7 @@ def features(text: str, start: int, end: int, kind: str) -> list[float]:
             bool(re.search(r"[A-Za-z0-9]\. ", span)), bool(re.search("[0-9]", before[-3:])), bool(re.search("[0-9]", after)),
             bool(re.match(r"\W*(dot\b|\.\w)", text[end:end + 8], re.I)), len(parts[0]) if parts else 0,
             len(parts[-1]) if parts else 0, len(set(re.findall("[^A-Za-z0-9]+", span)))]
-
-
-class BoostedTrees:
-    """Trees of depth three on the log-odds scale, each fitted to what is left."""
-
-    def __init__(self, x: np.ndarray, y: np.ndarray, rounds: int = 60, rate: float = 0.3):
-        self.base = float(np.log((y.mean() + 1e-3) / (1 - y.mean() + 1e-3)))
-        self.trees, self.rate, score = [], rate, np.full(len(y), self.base)
-        cuts = [np.unique(np.quantile(c, np.linspace(0.05, 0.95, 12))) for c in x.T]
-        for _ in range(rounds):
-            p = 1 / (1 + np.exp(-score))
-            tree = self._grow(x, y - p, p * (1 - p), cuts, 3)
-            self.trees.append(tree)
-            score += rate * self._value(tree, x)
-
-    def _grow(self, x, gradient, weight, cuts, depth):
-        gain = lambda g, w: g * g / (w + 1)
-        best = (1e-6, None, None)
-        for f, values in enumerate(cuts if depth else []):
-            for cut in values:
-                low = x[:, f] <= cut
-                g, w = gradient[low].sum(), weight[low].sum()
-                better = (gain(g, w) + gain(gradient.sum() - g, weight.sum() - w) - gain(gradient.sum(), weight.sum()))
-                if better > best[0]:
-                    best = (better, f, cut)
-        if best[1] is None:
-            return float(gradient.sum() / (weight.sum() + 1))
-        low = x[:, best[1]] <= best[2]
-        return (best[1], best[2], self._grow(x[low], gradient[low], weight[low], cuts, depth - 1),
-                self._grow(x[~low], gradient[~low], weight[~low], cuts, depth - 1))
-
-    def _value(self, tree, x):
-        if not isinstance(tree, tuple):
-            return np.full(len(x), tree)
-        return np.where(x[:, tree[0]] <= tree[1], self._value(tree[2], x), self._value(tree[3], x))
-
-    def probability(self, x: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-self.base - self.rate * sum(self._value(t, x) for t in self.trees)))
+    return [float(min(v, 999 if i == 12 else 64)) for i, v in enumerate(found)]  # the 13th is the largest number
 
 
 def examples(n: int = 1500, seed: int = 1) -> tuple[list[list[float]], list[bool]]:
@@ -241,57 +206,57 @@ def examples(n: int = 1500, seed: int = 1) -> tuple[list[list[float]], list[bool
     return x, y
 
 
-def _sampled(batches):
-    """Features of each batch's first spans of every kind, good and failed, in
-    the order of a hash."""
+def _counted(batches):
+    """How often each batch's spans of an exact kind, good and failed, have the
+    same features."""
     for batch in batches:
-        first = {}
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            for s, e, kind, good in matches(text or ""):
-                first.setdefault((kind, good), []).append((zlib.crc32(f"{doc_id} {s}".encode()), s, e, text))
-            for name, found in first.items():
-                if len(found) > 4 * SAMPLE:
-                    first[name] = sorted(found)[:SAMPLE]
-        rows = [(kind, good, at, features(text, s, e, kind)) for (kind, good), found in first.items()
-                for at, s, e, text in sorted(found)[:SAMPLE]]
+        found = Counter((kind, good, tuple(features(text, s, e, kind)))
+                        for text in batch.column(0).to_pylist() if text for s, e, kind, good in matches(text))
         yield pa.RecordBatch.from_arrays(
-            [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.bool_(), pa.int64(), pa.list_(pa.float64())))],
-            names=["kind", "good", "place", "features"])
+            [*(pa.array([k[i] for k in found], t) for i, t in enumerate((pa.string(), pa.bool_(), pa.list_(pa.float64())))),
+             pa.array(found.values(), pa.int64())], names=["kind", "good", "features", "n"])
 
 
-def fit_examples():
+def fit_examples() -> tuple[Ensemble, float]:
     """Trees and threshold from the made-up examples alone."""
-    x, y = examples()
-    return trained(np.array(x, float), np.array(y, float), np.ones(len(y), bool))
+    x, y = (np.array(v, float) for v in examples())
+    test = np.arange(len(y)) % 4 == 0
+    trees = boost(x[~test].T, y[~test], TREES)
+    return trees, threshold([(p, 1, good) for p, good in zip(trees.of(x[test].T), y[test])])
 
 
-def fit(docs: DataFrame):
-    """Trees and threshold from made-up examples and at most ``SAMPLE`` good and
-    as many failed spans of each kind from ``docs(doc_id, text)``.
+def fit(docs: DataFrame) -> tuple[Ensemble, float]:
+    """Trees and threshold from made-up examples and all spans of an exact kind,
+    good and failed, in ``docs(doc_id, text)``.
 
-    The examples alone teach the trees where a table has no spans.  The
-    threshold is the lowest one that reaches ``PRECISION`` on held-out examples
-    and failed spans; should none do so, it is the most precise one.
+    Spans with equal features are counted together.  Those of a kind weigh no more
+    than ``SHARE`` examples in all, so that a large table does not drown the
+    examples, which alone teach the trees where a table has no spans.  A quarter of
+    the features is held out; its examples and failed spans set the threshold.
     """
-    spans_of = docs.select("doc_id", "text").mapInArrow(_sampled, "kind string, good boolean, place long, features array<double>")
-    order = Window.partitionBy("kind", "good").orderBy("place", "features")
-    rows = (spans_of.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= SAMPLE)
-            .orderBy("kind", "good", "n").collect())
-    x, y = examples()
-    loose = np.array([True] * len(y) + [not r.good for r in rows])
-    return trained(np.array(x + [r.features for r in rows], float), np.array(y + [r.good for r in rows], float), loose)
-
-
-def trained(x: np.ndarray, y: np.ndarray, counts: np.ndarray):
-    """Trees from three quarters of the rows, and the lowest threshold that is
-    precise enough on those others that count, or the most precise one."""
-    test = np.arange(len(y)) % 4 == 0
-    trees = BoostedTrees(x[~test], y[~test])
-    p, good = trees.probability(x[test & counts]), y[test & counts]
-    order = np.argsort(-p, kind="stable")
-    last = np.append(p[order][1:] != p[order][:-1], True)  # equal ones are selected together
-    precision = (np.cumsum(good[order]) / np.arange(1, len(p) + 1))[last]
-    return trees, max(float(p[order][last][precision >= min(PRECISION, precision.max())].min()), 0.5)
+    schema = "kind string, good boolean, features array<double>, n long"
+    made_up = docs.sparkSession.createDataFrame([("", bool(good), x, 1) for x, good in zip(*examples())], schema)
+    counts = docs.select("text").mapInArrow(_counted, schema).union(made_up).groupBy("kind", "good", "features").agg(F.sum("n").alias("n")).persist()
+    whole = counts.groupBy("kind", "good").agg(F.sum("n").alias("whole"))  # nine rows at most
+    columns = [f"f{i}" for i in range(len(features("", 0, 0, KINDS[0])))]
+    rows = counts.join(F.broadcast(whole), ["kind", "good"]).select(
+        "kind", F.col("good").cast("int").alias("good"), F.when(F.pmod(F.xxhash64("features"), F.lit(4)) == 0, 0).otherwise(1).alias("fold"),
+        F.when(F.col("kind") == "", F.col("n")).otherwise(F.col("n") * F.least(F.lit(1.0), SHARE / F.col("whole"))).alias("weight"),
+        *[F.col("features")[i].alias(c) for i, c in enumerate(columns)])
+    (trees,), _ = grow(rows, columns, "good", [TREES], weight="weight")
+    judged = rows.filter("fold = 0 AND (kind = '' OR good = 0)").select((F.floor(trees.prediction(columns) * 1000) / 1000).alias("p"), "weight", "good")
+    levels = judged.groupBy("p").agg(F.sum("weight"), F.sum(F.col("weight") * F.col("good"))).collect()  # a few thousand at most
+    counts.unpersist()
+    return trees, threshold(levels)
+
+
+def threshold(levels) -> float:
+    """The lowest likeliness from which on ``PRECISION`` of the spans are right, or
+    that of the highest precision; ``levels`` has likeliness, spans and right ones."""
+    p, n, right = np.array(sorted(levels, key=lambda level: -level[0]), float).T
+    last = np.append(p[1:] != p[:-1], True)  # equal ones are selected together
+    precision = (np.cumsum(right) / np.cumsum(n))[last]
+    return max(float(p[last][precision >= min(PRECISION, precision.max())].min()), 0.5)
 
 
 def all_spans(texts: list[str], model) -> list[list[tuple[int, int, str, bool]]]:
@@ -307,7 +272,7 @@ def all_spans(texts: list[str], model) -> list[list[tuple[int, int, str, bool]]]
             # Of the exact spans that start before a candidate's end, none reaches into it.
             added += [(i, c) for c in candidates(t) if reach[bisect_left(starts, c[1])] <= c[0]]
         if added:
-            p = model[0].probability(np.array([features(texts[i], *c[:3]) for i, c in added], float))
+            p = model[0].of(np.array([features(texts[i], *c[:3]) for i, c in added]).T)
             chosen = sorted((i, -q, c[0] - c[1], c) for (i, c), q in zip(added, p) if q >= model[1])
             taken = {}
             for i, _, _, c in chosen:

@@ -105,3 +105,13 @@ def test_every_labelled_document_sets_the_lowest_score(spark):
     last = docs.orderBy(F.xxhash64("doc_id").desc()).first().doc_id
     found = docs.select("doc_id", F.lit("en").alias("lang_pred"), F.when(F.col("doc_id") == last, 0.51).otherwise(0.9).alias("score"))
     assert language.lowest_score(docs, found) == pytest.approx(0.51 * 5000 / (5000 + language.CALIBRATION))
+
+
+def test_every_span_counts(spark, monkeypatch):
+    """All 3,000 failed numbers of a table reach the trees, not some of them."""
+    texts = [(i, f"{'x' * (i % 3)} {4111111111111112 + 10 * i}") for i in range(3000)]  # made-up numbers
+    seen, grow = [], pii.grow
+    monkeypatch.setattr(pii, "grow", lambda rows, *a, **k: seen.append(rows.filter("kind = 'card'").agg(F.sum("weight")).first()[0]) or grow(rows, *a, **k))
+    monkeypatch.setattr(pii, "SHARE", 1e9)
+    pii.fit(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert seen == [3000]
